@@ -72,7 +72,12 @@ def decode_purchases_strict(log: DataFrame) -> DataFrame:
         F.lit(" offset="),
         F.col("offset").cast("string"),
     )
-    checked = rows.where(F.when(F.col("number").isNull(), F.raise_error(message)).otherwise(F.lit(True)))
+    # The check sits in a projected column rather than a filter: Catalyst
+    # pushes filters below joins, where it would also see rows the caller
+    # has already excluded.
+    checked = rows.withColumn(
+        "number", F.when(F.col("number").isNull(), F.raise_error(message)).otherwise(F.col("number"))
+    )
     return distinct_records(checked).select(*PURCHASE_COLUMNS)
 
 
