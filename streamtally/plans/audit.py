@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..operators import aggregate, decode, metrics, quality, reconcile, reports
 from ..schemas import BATCH_MODE, BATCH_RESULT_FIELDS, WINDOW_MODE, WINDOW_RESULT_FIELDS
-from ..session import new_work_dir
+from ..session import materialize, new_work_dir
 from ..sources.sinks import write_run_metrics
 from ..sources.tables import read_log
 from . import inputs
@@ -164,18 +164,22 @@ def result_series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """One line per run: volume, copies, replays, uncovered input, mismatches, worst latency."""
-    purchases = inputs.purchases(spark, folder, distinct=False)
-    wd = inputs.window_distinct(spark, folder)
-    bd = inputs.batch_distinct(spark, folder)
+    """One line per run: volume, copies, replays, uncovered input, mismatches, worst latency.
+
+    The input log is decoded once into narrow columns and checkpointed,
+    because five parts of the summary read it.
+    """
+    purchases = materialize(inputs.purchases(spark, folder, distinct=False))
+    wd = materialize(inputs.window_distinct(spark, folder))
+    bd = materialize(inputs.batch_distinct(spark, folder))
     return reports.run_summary(
         inputs.runs(spark, folder),
         aggregate.input_count(purchases),
         wd,
         bd,
         reports.replayed_results(wd, bd),
-        reconcile.uncovered_by_time(purchases, inputs.window_results(spark, folder)),
-        reconcile.uncovered_by_offset(purchases, inputs.batch_results(spark, folder)),
+        reconcile.uncovered_by_time(purchases, wd),
+        reconcile.uncovered_by_offset(purchases, bd),
         reconcile.validate_windows(reconcile.recount_by_time(purchases, wd)),
         reconcile.validate_batches(reconcile.recount_by_offset(purchases, bd)),
         metrics.latency(wd, []),
@@ -197,6 +201,9 @@ def _mode_tables(spark: SparkSession, folder: str, mode: str) -> dict[str, DataF
     """Validation, throughput, latency and rejected records for every run of ``mode``."""
     runs = inputs.runs(spark, folder).where(F.col("job") == mode).select("test_number", "job", "fault")
     purchases = inputs.purchases(spark, folder, distinct=False).join(runs.select("test_number"), "test_number", "left_semi")
+    if mode == BATCH_MODE:
+        # Read twice (recount and uncovered input): decode once.
+        purchases = materialize(purchases)
     if mode == WINDOW_MODE:
         out_log = read_log(spark, folder, "window_output_log")
         results = decode.decode_window_results(out_log).join(runs.select("test_number"), "test_number", "left_semi")

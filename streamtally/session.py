@@ -52,3 +52,13 @@ def shared_folder(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder, unique to this call."""
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` to the shared folder once and continue from the written copy.
+
+    Used where a job reads the same derived table several times: the copy is
+    computed once, survives lost executors, and cuts the lineage.
+    """
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
