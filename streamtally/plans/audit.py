@@ -147,10 +147,20 @@ def replayed_results(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lost_results(spark: SparkSession, folder: str) -> DataFrame:
-    """Uncovered input per run, product and time slot."""
-    return reports.lost_results(
-        uncovered_by_time(spark, folder), uncovered_by_offset(spark, folder), inputs.runs(spark, folder)
+    """Uncovered input per run, product and time slot.
+
+    Window-mode runs are checked against window results and batch-mode runs
+    against batch results, so each run's records are decoded once.
+    """
+    window_runs = inputs.runs_of_mode(spark, folder, WINDOW_MODE)
+    batch_runs = inputs.runs_of_mode(spark, folder, BATCH_MODE)
+    by_time = reconcile.uncovered_by_time(
+        inputs.purchases(spark, folder, distinct=False, runs=window_runs), inputs.window_results(spark, folder)
+    )
+    by_offset = reconcile.uncovered_by_offset(
+        inputs.purchases(spark, folder, distinct=False, runs=batch_runs), inputs.batch_results(spark, folder)
     )
+    return reports.lost_results(by_time, by_offset, inputs.runs(spark, folder))
 
 
 def run_timeline(spark: SparkSession, folder: str) -> DataFrame:
@@ -199,8 +209,8 @@ _VALIDATE_COLS = ["job", "fault", "test_number", "timestamp", "output_number", "
 
 def _mode_tables(spark: SparkSession, folder: str, mode: str) -> dict[str, DataFrame]:
     """Validation, throughput, latency and rejected records for every run of ``mode``."""
-    runs = inputs.runs(spark, folder).where(F.col("job") == mode).select("test_number", "job", "fault")
-    purchases = inputs.purchases(spark, folder, distinct=False).join(runs.select("test_number"), "test_number", "left_semi")
+    runs = inputs.runs_of_mode(spark, folder, mode)
+    purchases = inputs.purchases(spark, folder, distinct=False, runs=runs)
     if mode == BATCH_MODE:
         # Read twice (recount and uncovered input): decode once.
         purchases = materialize(purchases)

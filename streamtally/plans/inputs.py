@@ -16,9 +16,23 @@ def purchase_log(spark: SparkSession, folder: str) -> DataFrame:
     return read_log(spark, folder, "purchase_log")
 
 
-def purchases(spark: SparkSession, folder: str, distinct: bool = True) -> DataFrame:
-    """Decoded purchases; ``distinct=False`` keeps archive repeats for later de-duplication."""
-    return decode.decode_purchases(purchase_log(spark, folder), distinct=distinct)
+def purchases(spark: SparkSession, folder: str, distinct: bool = True, runs: DataFrame | None = None) -> DataFrame:
+    """Decoded purchases; ``distinct=False`` keeps archive repeats for later de-duplication.
+
+    With ``runs`` (a frame of test numbers) only those runs' records are
+    decoded: the filter is applied to the raw log, before any JSON is parsed.
+    """
+    log = purchase_log(spark, folder)
+    if runs is not None:
+        log = log.join(runs.select("test_number"), "test_number", "left_semi")
+    return decode.decode_purchases(log, distinct=distinct)
+
+
+def runs_of_mode(spark: SparkSession, folder: str, mode: str) -> DataFrame:
+    """Runs whose job is ``mode``, with their labels."""
+    from pyspark.sql import functions as F
+
+    return runs(spark, folder).where(F.col("job") == mode).select("test_number", "job", "fault")
 
 
 def window_results(spark: SparkSession, folder: str) -> DataFrame:
