@@ -216,3 +216,59 @@ def fault_comparison(summary: DataFrame) -> DataFrame:
             "max_latency",
         )
     )
+
+
+def partition_load(records: DataFrame) -> DataFrame:
+    """Per run and log partition: records, share of the run, distinct keys and peak records per second.
+
+    A partition carrying a hot product is the task a stream job waits for;
+    this shows how uneven each run's partitions were.
+    """
+    per_second = records.groupBy("test_number", "partition", floor_to("log_ms", 1000).alias("_s")).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    peaks = per_second.groupBy("test_number", "partition").agg(F.max("_n").alias("peak_per_second"))
+    per_key = records.groupBy("test_number", "partition", "key").agg(F.count(F.lit(1)).alias("_n"))
+    loads = per_key.groupBy("test_number", "partition").agg(
+        F.sum("_n").cast("long").alias("n_records"), F.count(F.lit(1)).alias("n_keys")
+    )
+    run_totals = loads.groupBy("test_number").agg(F.sum("n_records").alias("_run"))
+    return (
+        loads.join(run_totals, "test_number")
+        .join(peaks, ["test_number", "partition"])
+        .select(
+            "test_number",
+            "partition",
+            "n_records",
+            (F.col("n_records") / F.col("_run")).alias("share"),
+            "n_keys",
+            "peak_per_second",
+        )
+    )
+
+
+def window_count_gaps(totals: DataFrame, window_distinct: DataFrame) -> DataFrame:
+    """Per run, product and window where the job's first reported count differs from the input.
+
+    ``totals`` are the input's window totals, ``window_distinct`` the
+    distinct results.  The first version (earliest output time) is compared;
+    a window with input but no result has a null ``reported_count``.
+    """
+    keys = ["test_number", "product", "window_start"]
+    none = F.lit(None).cast("long")
+    # Only runs with window results: other runs had no window job to compare.
+    totals = totals.join(window_distinct.select("test_number").distinct(), "test_number", "left_semi")
+    inp = totals.select(*keys, F.col("total_count").alias("input_count"), none.alias("reported_count"), none.alias("n_versions"))
+    rep = (
+        window_distinct.groupBy(*keys)
+        .agg(F.min(F.struct("out_ms", "total_count")).alias("_first"), F.count(F.lit(1)).alias("n_versions"))
+        .select(*keys, none.alias("input_count"), F.col("_first.total_count").alias("reported_count"), "n_versions")
+    )
+    both = inp.unionByName(rep).groupBy(*keys).agg(
+        F.coalesce(F.max("input_count"), F.lit(0)).cast("long").alias("input_count"),
+        F.max("reported_count").alias("reported_count"),
+        F.coalesce(F.max("n_versions"), F.lit(0)).cast("long").alias("n_versions"),
+    )
+    return both.where(
+        F.col("reported_count").isNull() | (F.col("reported_count") != F.col("input_count"))
+    ).withColumn("gap", F.col("reported_count") - F.col("input_count"))

@@ -141,6 +141,13 @@ def window_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     return reports.window_mismatches(validate_windows(spark, folder), inputs.runs(spark, folder))
 
 
+def window_count_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run, product and window: first reported count against the input count, where they differ."""
+    return reports.window_count_gaps(
+        aggregate.window_totals(inputs.purchases(spark, folder)), inputs.window_distinct(spark, folder)
+    )
+
+
 def replayed_results(spark: SparkSession, folder: str) -> DataFrame:
     """Results emitted more than once with different output times."""
     return reports.replayed_results(inputs.window_distinct(spark, folder), inputs.batch_distinct(spark, folder))

@@ -579,3 +579,42 @@ SELECT source, test_number, "partition", "offset",
        CASE WHEN unknown_run THEN 'unknown_run' WHEN wrong_mode THEN 'wrong_mode' ELSE 'bad_shape' END AS reason,
        value
 FROM a WHERE unknown_run OR wrong_mode OR bad_shape"""
+
+PARTITION_LOAD_SQL = """
+WITH rec AS (
+  SELECT DISTINCT ON (test_number, "partition", "offset") test_number, "partition", "offset",
+         CASE WHEN key IS NOT NULL THEN decode(key) END AS key, epoch_us("timestamp") // 1000 AS log_ms
+  FROM purchase_log
+),
+per_part AS (
+  SELECT test_number, "partition", count(*) AS n_records, count(DISTINCT coalesce(key, chr(0) || 'null')) AS n_keys
+  FROM rec GROUP BY ALL
+),
+per_second AS (
+  SELECT test_number, "partition", max(n) AS peak_per_second
+  FROM (SELECT test_number, "partition", log_ms // 1000 AS s, count(*) AS n FROM rec GROUP BY ALL) GROUP BY ALL
+)
+SELECT p.test_number, p."partition", p.n_records,
+       p.n_records / sum(p.n_records) OVER (PARTITION BY p.test_number) AS share,
+       p.n_keys, s.peak_per_second
+FROM per_part p JOIN per_second s USING (test_number, "partition")"""
+
+WINDOW_COUNT_GAPS_SQL = f"""WITH {_PURCHASES}, {_WINDOW_RESULTS},
+inp AS (
+  SELECT test_number, product, {_FLOOR5} AS window_start, count(number) AS input_count
+  FROM purchases WHERE test_number IN (SELECT test_number FROM window_distinct) GROUP BY ALL
+),
+rep AS (
+  SELECT test_number, product, window_start, arg_min(total_count, out_ms) AS reported_count, count(*) AS n_versions
+  FROM window_distinct GROUP BY ALL
+),
+j AS (
+  SELECT coalesce(i.test_number, r.test_number) AS test_number,
+         CASE WHEN i.test_number IS NOT NULL THEN i.product ELSE r.product END AS product,
+         coalesce(i.window_start, r.window_start) AS window_start,
+         coalesce(i.input_count, 0) AS input_count, r.reported_count, coalesce(r.n_versions, 0) AS n_versions
+  FROM inp i FULL OUTER JOIN rep r
+    ON i.test_number = r.test_number AND i.product IS NOT DISTINCT FROM r.product AND i.window_start = r.window_start
+)
+SELECT *, reported_count - input_count AS gap FROM j
+WHERE reported_count IS NULL OR reported_count <> input_count"""
