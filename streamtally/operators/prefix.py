@@ -18,10 +18,10 @@ from ..functions.clocks import floor_div
 DEFAULT_BLOCK = 1 << 16
 
 
-def _blocks_before(d: DataFrame, group_cols: list[str], agg, name: str) -> DataFrame:
-    blocks = d.groupBy(*group_cols, "_blk").agg(agg.alias("_bval"))
+def _blocks_before(d: DataFrame, group_cols: list[str], value: str, fn) -> DataFrame:
+    """Per block, ``fn`` (max or sum) of ``value`` over all earlier blocks of the group."""
+    blocks = d.groupBy(*group_cols, "_blk").agg(fn(value).alias("_bval"))
     w = Window.partitionBy(*group_cols).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    fn = F.max if name == "max" else F.sum
     return blocks.withColumn("_before", fn("_bval").over(w)).drop("_bval")
 
 
@@ -38,7 +38,7 @@ def running_max_before(
     ``order_col`` must be an integer that is unique within the group.
     """
     d = df.withColumn("_blk", floor_div(order_col, block))
-    blocks = _blocks_before(d, group_cols, F.max(value_col), "max")
+    blocks = _blocks_before(d, group_cols, value_col, F.max)
     w = Window.partitionBy(*group_cols, "_blk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     d = d.withColumn("_inblk", F.max(value_col).over(w))
     return (
@@ -63,7 +63,7 @@ def running_sum_before(
     """
     value = F.lit(1).cast("long") if value_col is None else F.col(value_col).cast("long")
     d = df.withColumn("_blk", floor_div(order_col, block)).withColumn("_v", value)
-    blocks = _blocks_before(d, group_cols, F.sum("_v"), "sum")
+    blocks = _blocks_before(d, group_cols, "_v", F.sum)
     w = Window.partitionBy(*group_cols, "_blk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     d = d.withColumn("_inblk", F.sum("_v").over(w))
     return (

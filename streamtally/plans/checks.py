@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import aggregate, decode, generate, quality, reports
 from ..sources.tables import LOG_TABLES, read_log, read_table
@@ -62,13 +61,6 @@ def limit_per_second(spark: SparkSession, folder: str) -> DataFrame:
     return generate.limit_per_second(inputs.purchases(spark, folder, distinct=False), inputs.runs(spark, folder))
 
 
-def input_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct input records with text key and log time (helper view)."""
-    return decode.keyed_records(inputs.purchase_log(spark, folder)).select(
-        "test_number", "partition", "offset", "key", F.col("log_ms")
-    )
-
-
 def partition_load(spark: SparkSession, folder: str) -> DataFrame:
     """Per run and log partition: volume, share, keys and peak per-second rate."""
     return reports.partition_load(decode.keyed_records(inputs.purchase_log(spark, folder)))
