@@ -181,25 +181,34 @@ def decode_errors(log: DataFrame) -> DataFrame:
     )
 
 
-def output_shape_check(window_log: DataFrame, batch_log: DataFrame, runs: DataFrame) -> DataFrame:
-    """Output records that are not results of their run's mode, with the first reason."""
+def check_output_log(log: DataFrame, runs: DataFrame, mode: str, source: str) -> DataFrame:
+    """Records of one output log that are not results of their run's mode, with the first reason.
+
+    Reasons, in order: ``unknown_run`` (no runs row), ``wrong_mode`` (the run's
+    job is not ``mode``), ``bad_shape`` (the value is not a result of ``mode``).
+    """
+    if mode == WINDOW_MODE:
+        parsed, ok = parse_window_results(log, keep=("value",)), window_shape_ok()
+    elif mode == BATCH_MODE:
+        parsed, ok = parse_batch_results(log, keep=("value",)), batch_shape_ok()
+    else:
+        raise ValueError(f"unknown mode {mode!r}")
     run_jobs = runs.select("test_number", F.col("job").alias("_job"), F.lit(True).alias("_known"))
+    shaped = distinct_records(parsed.select(*RECORD_ID, utf8("value").alias("value"), ok.alias("_ok")))
+    reason = (
+        F.when(F.col("_known").isNull(), "unknown_run")
+        .when(F.col("_job") != F.lit(mode), "wrong_mode")
+        .when(~F.col("_ok"), "bad_shape")
+    )
+    return (
+        shaped.join(run_jobs, "test_number", "left")
+        .select(F.lit(source).alias("source"), *RECORD_ID, reason.alias("reason"), "value")
+        .where(F.col("reason").isNotNull())
+    )
 
-    def check(parsed: DataFrame, ok: F.Column, mode: str, source: str) -> DataFrame:
-        shaped = distinct_records(parsed.select(*RECORD_ID, utf8("value").alias("value"), ok.alias("_ok")))
-        j = shaped.join(run_jobs, "test_number", "left")
-        reason = (
-            F.when(F.col("_known").isNull(), "unknown_run")
-            .when(F.col("_job") != F.lit(mode), "wrong_mode")
-            .when(~F.col("_ok"), "bad_shape")
-        )
-        return (
-            j.select(F.lit(source).alias("source"), *RECORD_ID, reason.alias("reason"), "value")
-            .where(F.col("reason").isNotNull())
-        )
 
-    return check(
-        parse_window_results(window_log, keep=("value",)), window_shape_ok(), WINDOW_MODE, "window_output_log"
-    ).unionByName(
-        check(parse_batch_results(batch_log, keep=("value",)), batch_shape_ok(), BATCH_MODE, "batch_output_log")
+def output_shape_check(window_log: DataFrame, batch_log: DataFrame, runs: DataFrame) -> DataFrame:
+    """Output records of both logs that are not results of their run's mode."""
+    return check_output_log(window_log, runs, WINDOW_MODE, "window_output_log").unionByName(
+        check_output_log(batch_log, runs, BATCH_MODE, "batch_output_log")
     )

@@ -7,7 +7,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import aggregate, decode, metrics, quality, reconcile, reports
+from ..operators import aggregate, decode, metrics, reconcile, reports
+from ..operators import audit as audit_ops
 from ..schemas import BATCH_MODE, BATCH_RESULT_FIELDS, WINDOW_MODE, WINDOW_RESULT_FIELDS
 from ..session import materialize, new_work_dir
 from ..sources.sinks import write_run_metrics
@@ -211,45 +212,8 @@ def fault_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- whole audits -----------------------------------------------------------
 
-_VALIDATE_COLS = ["job", "fault", "test_number", "timestamp", "output_number", "purchases_number"]
-
-
-def _mode_tables(spark: SparkSession, folder: str, mode: str) -> dict[str, DataFrame]:
-    """Validation, throughput, latency and rejected records for every run of ``mode``."""
-    runs = inputs.runs_of_mode(spark, folder, mode)
-    purchases = inputs.purchases(spark, folder, distinct=False, runs=runs)
-    if mode == BATCH_MODE:
-        # Read twice (recount and uncovered input): decode once.
-        purchases = materialize(purchases)
-    if mode == WINDOW_MODE:
-        out_log = read_log(spark, folder, "window_output_log")
-        results = decode.decode_window_results(out_log).join(runs.select("test_number"), "test_number", "left_semi")
-        distinct = aggregate.distinct_window_results(results)
-        validation = reconcile.validate_windows(reconcile.recount_by_time(purchases, distinct))
-        rated = metrics.with_rate_floor(distinct)
-    else:
-        out_log = read_log(spark, folder, "batch_output_log")
-        results = decode.decode_batch_results(out_log).join(runs.select("test_number"), "test_number", "left_semi")
-        distinct = aggregate.distinct_batch_results(results)
-        validation = reconcile.validate_batches(reconcile.recount_by_offset(purchases, distinct))
-        rated = metrics.with_rate_rounded(distinct)
-    source = "window_output_log" if mode == WINDOW_MODE else "batch_output_log"
-    rejected = quality.output_shape_check(
-        read_log(spark, folder, "window_output_log"), read_log(spark, folder, "batch_output_log"), inputs.runs(spark, folder)
-    ).where(F.col("source") == source)
-    lat = metrics.latency(distinct, [])
-    return {
-        "spark_validate": metrics.label_run(validation, runs).select(*_VALIDATE_COLS),
-        "spark_throughput": metrics.label_run(metrics.throughput(rated), runs).select(
-            "timestamp", "throughput", "job", "fault", "test_number"
-        ),
-        "spark_latency": metrics.label_run(lat, runs).select(
-            "end_to_end_latency", "processing_latency", "output_timestamp", "job", "fault", "test_number"
-        ),
-        "rejected_records": rejected,
-        "_purchases": purchases,
-        "_results": results,
-    }
+_VALIDATE_COLS = audit_ops.VALIDATION_COLUMNS
+_METRIC_TABLES = ("spark_validate", "spark_throughput", "spark_latency")
 
 
 def audit_mode(spark: SparkSession, folder: str, mode: str, out: str | None = None) -> str:
@@ -261,13 +225,21 @@ def audit_mode(spark: SparkSession, folder: str, mode: str, out: str | None = No
     if mode not in (WINDOW_MODE, BATCH_MODE):
         raise ValueError(f"unknown mode {mode!r}")
     out = out or new_work_dir(spark, "run-metrics")
-    tables = _mode_tables(spark, folder, mode)
+    source = "window_output_log" if mode == WINDOW_MODE else "batch_output_log"
+    log_in = inputs.purchase_log(spark, folder)
     if mode == BATCH_MODE:
-        lost = reconcile.uncovered_by_offset(tables["_purchases"], tables["_results"])
+        # The input is read twice (recount and uncovered input): decode it once.
+        ids = inputs.runs_of_mode(spark, folder, mode).select("test_number")
+        decoded = materialize(decode.decode_purchases(log_in.join(ids, "test_number", "left_semi"), distinct=False))
+        tables = audit_ops.audit_run(
+            log_in, read_log(spark, folder, source), inputs.runs(spark, folder), mode, purchases=decoded
+        )
+        lost = reconcile.uncovered_by_offset(decoded, tables["results"])
         for row in lost.groupBy("test_number").count().collect():
             log.warning("run %s: %s input purchases covered by no batch result", row["test_number"], row["count"])
-    stored = {k: v for k, v in tables.items() if not k.startswith("_") and k != "rejected_records"}
-    write_run_metrics(stored, out, new_work_dir(spark, "run-metrics-staging"))
+    else:
+        tables = audit_ops.audit_run(log_in, read_log(spark, folder, source), inputs.runs(spark, folder), mode)
+    write_run_metrics({k: tables[k] for k in _METRIC_TABLES}, out, new_work_dir(spark, "run-metrics-staging"))
     (
         tables["rejected_records"]
         .write.mode("overwrite")

@@ -186,3 +186,42 @@ def test_result_series_is_numbered_in_time_order(spark, small):
         assert [r["seq"] for r in run_rows] == list(range(1, len(run_rows) + 1))
         keys = [(r["time_ms"], r["product"] is not None, r["product"] or "", r["out_ms"]) for r in run_rows]
         assert keys == sorted(keys)
+
+
+def test_csv_dimension_readers_round_trip(spark, small):
+    from streamtally.session import new_work_dir
+    from streamtally.sources import dimensions
+    from streamtally.sources.tables import read_table
+
+    work = new_work_dir(spark, "csv")
+    shoppers = read_table(spark, small, "shoppers").select("user_id", "first_name", "last_name")
+    products = read_table(spark, small, "products").select("product")
+    shoppers.write.option("header", True).csv(f"{work}/users")
+    products.write.option("header", True).csv(f"{work}/products")
+    users_back = dimensions.read_users_csv(spark, f"{work}/users")
+    products_back = dimensions.read_products_csv(spark, f"{work}/products")
+    assert same_rows(dimensions.clean_shoppers(users_back), dimensions.clean_shoppers(shoppers))
+    assert same_rows(products_back, products)
+
+
+def test_runs_audit_alike_together_or_alone(spark, small):
+    from streamtally.operators.audit import audit_run
+    from streamtally.sources.tables import read_log
+
+    log = inputs.purchase_log(spark, small)
+    out = read_log(spark, small, "window_output_log")
+    runs = inputs.runs(spark, small)
+    together = audit_run(log, out, runs, "structured-streaming")
+    for r in runs.where(F.col("job") == "structured-streaming").collect():
+        alone = audit_run(log, out, runs.where(F.col("test_number") == r["test_number"]), "structured-streaming")
+        for table in ("spark_validate", "spark_throughput", "spark_latency"):
+            mine = together[table].where(F.col("test_number") == r["test_number"])
+            assert same_rows(mine, alone[table])
+
+
+def test_unknown_mode_is_rejected(spark, small):
+    from streamtally.operators.audit import audit_run
+
+    log = inputs.purchase_log(spark, small)
+    with pytest.raises(ValueError):
+        audit_run(log, log, inputs.runs(spark, small), "structured")
