@@ -618,3 +618,128 @@ j AS (
 )
 SELECT *, reported_count - input_count AS gap FROM j
 WHERE reported_count IS NULL OR reported_count <> input_count"""
+
+ENCODE_PURCHASES_SQL = f"""WITH {_PURCHASES}
+SELECT test_number, "partition", "offset", product AS key,
+       CAST(json_object('userId', user_id, 'product', product, 'number', number, 'timestamp', created_ms,
+                        'sparkIngestionTime', NULL, 'kafkaIngestionTime', NULL, 'key', product) AS VARCHAR) AS value
+FROM purchases"""
+
+_WINDOW_TOTALS = f"""
+wt AS (
+  SELECT test_number, product, {_FLOOR5} AS window_start, {_FLOOR5} + 5000 AS window_end,
+         count(number) AS total_count, CAST(sum(number) AS BIGINT) AS total_number, min(log_ms) AS min_log_ms
+  FROM purchases GROUP BY ALL
+)"""
+
+STREAM_WINDOW_TOTALS_SQL = f"""WITH {_PURCHASES}, {_WINDOW_TOTALS},
+m AS (SELECT test_number, max(log_ms) AS m FROM purchases GROUP BY test_number)
+SELECT wt.* FROM wt JOIN m USING (test_number) WHERE wt.window_end <= m.m - 2000"""
+
+WINDOW_TOTALS_RESTART_SQL = f"""WITH {_PURCHASES},
+r AS (SELECT min(test_number) AS test_number FROM runs WHERE job = 'structured-streaming'),
+recs AS (SELECT p.* FROM purchases p JOIN r USING (test_number)),
+counted AS (SELECT *, count(*) OVER (PARTITION BY test_number, "partition") AS n FROM recs),
+split AS (SELECT *, CASE WHEN "offset" < (n + 1) // 2 THEN 1 ELSE 2 END AS trig FROM counted),
+m1 AS (SELECT max(log_ms) AS m1 FROM split WHERE trig = 1),
+kept AS (
+  SELECT s.* FROM split s CROSS JOIN m1
+  WHERE s.trig = 1 OR (s.log_ms - ((s.log_ms % 5000) + 5000) % 5000) + 5000 > m1.m1 - 2000
+),
+totals AS (
+  SELECT test_number, product, {_FLOOR5} AS window_start, {_FLOOR5} + 5000 AS window_end,
+         count(number) AS total_count, CAST(sum(number) AS BIGINT) AS total_number, min(log_ms) AS min_log_ms
+  FROM kept GROUP BY 1, 2, 3, 4
+)
+SELECT * FROM totals WHERE window_end <= (SELECT max(log_ms) FROM recs) - 2000"""
+
+BATCH_TOTALS_RESTART_SQL = BATCH_TOTALS_SQL
+
+AUDIT_WINDOW_RUNS_SQL = f"""WITH {_PURCHASES}, {_WINDOW_RESULTS}, {_WINDOW_CREDIT}
+SELECT r.job, r.fault, w.test_number, make_timestamp(w.window_start * 1000) AS timestamp,
+       CAST(sum(w.total_count) AS BIGINT) AS output_number, CAST(sum(w.recount) AS BIGINT) AS purchases_number
+FROM wrecount w JOIN runs r USING (test_number)
+WHERE r.job = 'structured-streaming'
+GROUP BY r.job, r.fault, w.test_number, w.window_start"""
+
+AUDIT_BATCH_RUNS_SQL = f"""WITH {_PURCHASES}, {_BATCH_RESULTS}, {_BATCH_CREDIT}
+SELECT r.job, r.fault, b.test_number,
+       to_timestamp((b.min_ingest_ms - ((b.min_ingest_ms % 1000) + 1000) % 1000) // 1000) AS timestamp,
+       b.total_count AS output_number, b.recount AS purchases_number
+FROM brecount b JOIN runs r USING (test_number)
+WHERE r.job = 'streaming'"""
+
+STORE_RUN_METRICS_SQL = f"""WITH {_WINDOW_RESULTS}, {_BATCH_RESULTS}, {_RATE_FLOOR}, {_RATE_ROUNDED},
+tw AS ({_throughput('rated_w')}),
+tb AS ({_throughput('rated_b')})
+SELECT t.timestamp, t.throughput, r.job, r.fault, t.test_number
+FROM tw t JOIN runs r USING (test_number) WHERE r.job = 'structured-streaming'
+UNION ALL
+SELECT t.timestamp, t.throughput, r.job, r.fault, t.test_number
+FROM tb t JOIN runs r USING (test_number) WHERE r.job = 'streaming'"""
+
+_RUN_SUMMARY = f"""
+counts AS (SELECT test_number, count(*) AS n_records FROM purchases GROUP BY test_number),
+w_res AS (SELECT test_number, count(*) AS n_results, sum(copies - 1) AS n_copies FROM window_distinct GROUP BY ALL),
+b_res AS (SELECT test_number, count(*) AS n_results, sum(copies - 1) AS n_copies FROM batch_distinct GROUP BY ALL),
+w_rep AS (
+  SELECT test_number, sum(n - 1) AS n_replays
+  FROM (SELECT test_number, count(*) AS n FROM window_distinct GROUP BY test_number, product, window_start HAVING count(*) > 1)
+  GROUP BY ALL
+),
+b_rep AS (
+  SELECT test_number, sum(n - 1) AS n_replays
+  FROM (SELECT test_number, count(*) AS n FROM batch_distinct
+        GROUP BY test_number, product, min_offset, max_offset HAVING count(*) > 1)
+  GROUP BY ALL
+),
+w_unc AS (
+  SELECT p.test_number, count(*) AS n_uncovered FROM purchases p
+  WHERE NOT EXISTS (SELECT 1 FROM window_results r WHERE r.test_number = p.test_number
+    AND r.product IS NOT DISTINCT FROM p.product AND r.window_start <= p.log_ms AND p.log_ms < r.window_end)
+  GROUP BY ALL
+),
+b_unc AS (
+  SELECT p.test_number, count(*) AS n_uncovered FROM purchases p
+  WHERE NOT EXISTS (SELECT 1 FROM batch_results r WHERE r.test_number = p.test_number
+    AND r.product IS NOT DISTINCT FROM p.product AND r.min_offset <= p."offset" AND p."offset" <= r.max_offset)
+  GROUP BY ALL
+),
+w_mis AS (
+  SELECT test_number, count(*) AS n_mismatched FROM (
+    SELECT test_number, window_start, sum(total_count) AS o, sum(recount) AS p FROM wrecount GROUP BY ALL
+  ) WHERE o <> p GROUP BY ALL
+),
+b_mis AS (SELECT test_number, count(*) AS n_mismatched FROM brecount WHERE total_count <> recount GROUP BY ALL),
+w_lat AS (SELECT test_number, max(out_ms - min_log_ms) AS max_latency FROM window_distinct GROUP BY ALL),
+b_lat AS (SELECT test_number, max(out_ms - min_log_ms) AS max_latency FROM batch_distinct GROUP BY ALL),
+summary AS (
+  SELECT r.test_number, r.job, r.fault,
+    CAST(coalesce(c.n_records, 0) AS BIGINT) AS n_records,
+    CAST(coalesce(CASE r.job WHEN 'structured-streaming' THEN wr.n_results WHEN 'streaming' THEN br.n_results END, 0) AS BIGINT) AS n_results,
+    CAST(coalesce(CASE r.job WHEN 'structured-streaming' THEN wr.n_copies WHEN 'streaming' THEN br.n_copies END, 0) AS BIGINT) AS n_copies,
+    CAST(coalesce(CASE r.job WHEN 'structured-streaming' THEN wp.n_replays WHEN 'streaming' THEN bp.n_replays END, 0) AS BIGINT) AS n_replays,
+    CAST(coalesce(CASE r.job WHEN 'structured-streaming' THEN wu.n_uncovered WHEN 'streaming' THEN bu.n_uncovered END, 0) AS BIGINT) AS n_uncovered,
+    CAST(coalesce(CASE r.job WHEN 'structured-streaming' THEN wm.n_mismatched WHEN 'streaming' THEN bm.n_mismatched END, 0) AS BIGINT) AS n_mismatched,
+    CASE r.job WHEN 'structured-streaming' THEN wl.max_latency WHEN 'streaming' THEN bl.max_latency END AS max_latency
+  FROM runs r
+  LEFT JOIN counts c USING (test_number)
+  LEFT JOIN w_res wr USING (test_number) LEFT JOIN b_res br USING (test_number)
+  LEFT JOIN w_rep wp USING (test_number) LEFT JOIN b_rep bp USING (test_number)
+  LEFT JOIN w_unc wu USING (test_number) LEFT JOIN b_unc bu USING (test_number)
+  LEFT JOIN w_mis wm USING (test_number) LEFT JOIN b_mis bm USING (test_number)
+  LEFT JOIN w_lat wl USING (test_number) LEFT JOIN b_lat bl USING (test_number)
+)"""
+
+RUN_SUMMARY_SQL = f"""WITH {_PURCHASES}, {_WINDOW_RESULTS}, {_BATCH_RESULTS}, {_WINDOW_CREDIT}, {_BATCH_CREDIT},
+{_RUN_SUMMARY}
+SELECT * FROM summary"""
+
+FAULT_COMPARISON_SQL = f"""WITH {_PURCHASES}, {_WINDOW_RESULTS}, {_BATCH_RESULTS}, {_WINDOW_CREDIT}, {_BATCH_CREDIT},
+{_RUN_SUMMARY}
+SELECT job, fault, count(*) AS n_runs, CAST(sum(n_records) AS BIGINT) AS n_records,
+       CAST(sum(n_uncovered) AS BIGINT) AS n_uncovered, CAST(sum(n_replays) AS BIGINT) AS n_replays,
+       CAST(sum(n_copies) AS BIGINT) AS n_copies, CAST(sum(n_mismatched) AS BIGINT) AS n_mismatched,
+       CASE WHEN sum(n_records) > 0 THEN sum(n_uncovered) / sum(n_records) END AS uncovered_share,
+       max(max_latency) AS max_latency
+FROM summary GROUP BY job, fault"""
