@@ -743,3 +743,35 @@ SELECT job, fault, count(*) AS n_runs, CAST(sum(n_records) AS BIGINT) AS n_recor
        CASE WHEN sum(n_records) > 0 THEN sum(n_uncovered) / sum(n_records) END AS uncovered_share,
        max(max_latency) AS max_latency
 FROM summary GROUP BY job, fault"""
+
+
+def _iso(ms: str) -> str:
+    return f"""'"' || strftime(make_timestamp({ms} * 1000), '%Y-%m-%dT%H:%M:%S.%g') || 'Z"'"""
+
+
+ENCODE_WINDOW_RESULTS_SQL = f"""WITH {_WINDOW_RESULTS}
+SELECT test_number, product AS key,
+       '{{"totalCount":' || total_count
+       || CASE WHEN total_number IS NULL THEN '' ELSE ',"totalNumber":' || total_number END
+       || ',"windowStart":' || {_iso('window_start')}
+       || ',"windowEnd":' || {_iso('window_end')}
+       || CASE WHEN product IS NULL THEN '' ELSE ',"product":' || to_json(product) END
+       || ',"minimumSparkIngestionTimestamp":' || {_iso('min_ingest_ms')}
+       || ',"minimumKafkaIngestionTimestamp":' || {_iso('min_log_ms')}
+       || ',"endOfProcessingTimestamp":' || {_iso('end_ms')} || '}}' AS value,
+       out_ms
+FROM window_distinct"""
+
+INGEST_PURCHASE_LOG_SQL = f"""WITH {_PURCHASES},
+vals AS (
+  SELECT DISTINCT ON (test_number, "partition", "offset") test_number, "partition", "offset", key AS k, value AS v
+  FROM purchase_log
+),
+firsts AS (
+  SELECT test_number, "partition", "offset",
+         min("offset") OVER (PARTITION BY test_number, "partition", k, v) AS first_offset
+  FROM vals
+)
+SELECT p.*, f.first_offset < p."offset" AS is_retry
+FROM purchases p JOIN firsts f USING (test_number, "partition", "offset")
+WHERE p.product IS NOT NULL AND p.number IS NOT NULL"""
