@@ -41,7 +41,7 @@ def _window_log(spark, results):
     return log_df(spark, rows)
 
 
-F1_RESULTS = [("A", 0, 3, 6, 10000), ("B", 0, 1, 1, 10000), ("A", 5000, 1, 4, 20000), ("B", 5000, 1, 5, 20000)]
+STREAM_RESULTS = [("A", 0, 3, 6, 10000), ("B", 0, 1, 1, 10000), ("A", 5000, 1, 4, 20000), ("B", 5000, 1, 5, 20000)]
 
 
 def _window_audit(spark, results):
@@ -54,16 +54,16 @@ def _window_audit(spark, results):
 
 
 def test_window_audit_counts_late_rows_and_replays(spark):
-    assert _window_audit(spark, F1_RESULTS) == [(0, 5, 4), (5000, 2, 2)]
-    copy = F1_RESULTS + [F1_RESULTS[2]]
+    assert _window_audit(spark, STREAM_RESULTS) == [(0, 5, 4), (5000, 2, 2)]
+    copy = STREAM_RESULTS + [STREAM_RESULTS[2]]
     assert _window_audit(spark, copy) == [(0, 5, 4), (5000, 2, 2)]
-    replay = F1_RESULTS + [("A", 5000, 1, 4, 50000)]
+    replay = STREAM_RESULTS + [("A", 5000, 1, 4, 50000)]
     assert _window_audit(spark, replay) == [(0, 5, 4), (5000, 2, 3)]
 
 
 def test_window_audit_reports_uncovered_purchase(spark):
     purchases = decode.decode_purchases(shared_input(spark), distinct=False)
-    results = decode.decode_window_results(_window_log(spark, F1_RESULTS))
+    results = decode.decode_window_results(_window_log(spark, STREAM_RESULTS))
     lost = reconcile.uncovered_by_time(purchases, results)
     assert [r["offset"] for r in lost.collect()] == [7]
 

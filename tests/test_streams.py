@@ -23,7 +23,7 @@ def same_rows(a, b):
 
 def test_window_stream_emits_closed_windows_across_restarts(spark):
     log = shared_input(spark)
-    work = new_work_dir(spark, "f1")
+    work = new_work_dir(spark, "window-restarts")
     emitted = []
     for batch, offsets in enumerate([(0, 1, 2, 3), (4, 5), (6, 7)]):
         log.where(F.col("offset").isin(*offsets)).write.parquet(f"{work}/source/batch={batch}")
