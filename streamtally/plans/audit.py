@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.errors import AnalysisException
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -250,8 +252,20 @@ def audit_mode(spark: SparkSession, folder: str, mode: str, out: str | None = No
     return out
 
 
+_STORED_SCHEMAS = {
+    "spark_validate": "timestamp timestamp, output_number bigint, purchases_number bigint, "
+    "job string, fault string, test_number bigint",
+    "spark_throughput": "timestamp timestamp, throughput bigint, job string, fault string, test_number bigint",
+}
+
+
 def _stored(spark: SparkSession, out: str, table: str, mode: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/{table}").where(F.col("job") == mode)
+    """A stored metric table's rows of ``mode``; empty when no run has rows yet."""
+    try:
+        stored = spark.read.schema(_STORED_SCHEMAS[table]).parquet(f"{out}/{table}")
+    except AnalysisException:
+        stored = spark.createDataFrame([], _STORED_SCHEMAS[table])
+    return stored.where(F.col("job") == mode)
 
 
 def audit_window_runs(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -276,4 +290,6 @@ def store_run_metrics(spark: SparkSession, folder: str, out: str | None = None,
     for _ in range(rounds):
         audit_mode(spark, folder, WINDOW_MODE, out)
         audit_mode(spark, folder, BATCH_MODE, out)
-    return spark.read.parquet(f"{out}/spark_throughput").select("timestamp", "throughput", "job", "fault", "test_number")
+    window = _stored(spark, out, "spark_throughput", WINDOW_MODE)
+    batch = _stored(spark, out, "spark_throughput", BATCH_MODE)
+    return window.unionByName(batch).select("timestamp", "throughput", "job", "fault", "test_number")

@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from logs import ORIGIN, shared_input
@@ -45,9 +47,11 @@ def _closed_windows(spark, folder, per_run):
     return wt.where(F.col("window_end") <= m - 2000).select(*WINDOW_COLS)
 
 
-def test_window_job_matches_window_totals_up_to_the_watermark(spark, small):
-    out = streams.window_totals_job(spark, small)
-    assert same_rows(out.select(*WINDOW_COLS), _closed_windows(spark, small, per_run=False))
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+def test_window_job_matches_window_totals_up_to_the_watermark(spark, data_dir, folder_name):
+    folder = f"{data_dir}/{folder_name}"
+    out = streams.window_totals_job(spark, folder)
+    assert same_rows(out.select(*WINDOW_COLS), _closed_windows(spark, folder, per_run=False))
     assert out.where(F.col("end_ms") < F.col("min_ingest_ms")).count() == 0
 
 
@@ -69,9 +73,11 @@ def test_window_job_restart_drops_late_rows_once(spark, small):
     assert same_rows(out, want)
 
 
-def test_batch_job_matches_batch_totals(spark, small):
-    out = streams.batch_totals_job(spark, small)
-    assert same_rows(out.select(*BATCH_COLS), totals.batch_totals(spark, small))
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+def test_batch_job_matches_batch_totals(spark, data_dir, folder_name):
+    folder = f"{data_dir}/{folder_name}"
+    out = streams.batch_totals_job(spark, folder)
+    assert same_rows(out.select(*BATCH_COLS), totals.batch_totals(spark, folder))
     bad = out.where((F.col("min_ingest_ms") > F.col("max_ingest_ms")) | (F.col("max_ingest_ms") > F.col("end_ms")))
     assert bad.count() == 0
 
