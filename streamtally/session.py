@@ -32,21 +32,22 @@ def build_session(master: str | None = None, app: str = "streamtally", conf: dic
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
-    It is read from ``spark.checkpoint.dir``.  Only a local session without
-    that setting gets a fresh temporary folder; a cluster session without it
-    is an error, because a machine-local folder is not visible to executors.
+    It is read from ``spark.checkpoint.dir`` (or the context's checkpoint
+    folder).  Only a local session without either gets a fresh temporary
+    folder; a cluster session without one is an error, because a
+    machine-local folder is not visible to executors.
     """
+    sc = spark.sparkContext
     base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        if not spark.sparkContext.master.startswith("local"):
+    if base:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(base)
+        return base.rstrip("/")
+    if sc.getCheckpointDir() is None:
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        base = tempfile.mkdtemp(prefix="streamtally-")
-        spark.conf.set("spark.checkpoint.dir", base)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(base)
-    return base.rstrip("/")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="streamtally-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
