@@ -12,24 +12,31 @@ def collect_set(df, cols):
 
 
 def test_batch_totals_per_micro_batch(spark):
-    purchases = decode.decode_purchases(shared_input(spark))
-    batch_of = {0: 0, 1: 0, 2: 0, 3: 0, 4: 1, 5: 1, 6: 2, 7: 2}
-    seeds = decode.seed_batch_totals(purchases)
-    # Give each record its micro-batch through the log time: batch b spans [b*10s, b*10s+10s).
-    seeds = seeds.withColumn("min_log_ms", F.col("min_log_ms") * 0 + F.lit(ORIGIN)).withColumn(
-        "min_log_ms",
-        F.lit(ORIGIN) + F.element_at(F.create_map(*[F.lit(x) for kv in batch_of.items() for x in kv]), F.col("offset").cast("int")) * 10000,
+    from streamtally.session import new_work_dir
+    from streamtally.sources.replay import log_stream
+    from streamtally.sources.sinks import read_output_log
+    from streamtally.streaming.batch_job import start_batch_job
+
+    log = shared_input(spark)
+    work = new_work_dir(spark, "micro-batches")
+    for batch, offsets in enumerate([(0, 1, 2, 3), (4, 5), (6, 7)]):
+        log.where(F.col("offset").isin(*offsets)).write.parquet(f"{work}/source/batch={batch}")
+        q = start_batch_job(log_stream(spark, f"{work}/source"), f"{work}/sink", f"{work}/checkpoint")
+        q.awaitTermination()
+    out = decode.decode_batch_results(read_output_log(spark, f"{work}/sink").drop("epoch"))
+    epochs = read_output_log(spark, f"{work}/sink").select("test_number", "partition", "offset", "epoch")
+    rows = collect_set(
+        out.join(epochs, ["test_number", "partition", "offset"]),
+        ["epoch", "product", "total_count", "total_number", "min_offset", "max_offset"],
     )
-    got = aggregate.batch_totals(seeds)
-    rows = collect_set(got, ["batch_id", "key", "total_count", "total_number", "min_offset", "max_offset"])
-    b0 = ORIGIN // 10000
+    # No state crosses micro-batches: each batch totals only its own records.
     assert rows == [
-        (b0, "A", 3, 9, 0, 3),
-        (b0, "B", 1, 1, 2, 2),
-        (b0 + 1, "A", 1, 1, 4, 4),
-        (b0 + 1, "B", 1, 5, 5, 5),
-        (b0 + 2, "A", 1, 7, 6, 6),
-        (b0 + 2, "B", 1, 2, 7, 7),
+        (0, "A", 3, 9, 0, 3),
+        (0, "B", 1, 1, 2, 2),
+        (1, "A", 1, 1, 4, 4),
+        (1, "B", 1, 5, 5, 5),
+        (2, "A", 1, 7, 6, 6),
+        (2, "B", 1, 2, 7, 7),
     ]
 
 
