@@ -91,6 +91,11 @@ def test_purchase_stream_yields_the_generated_rows(spark, small):
     out = generation.purchase_stream(spark, small, n=3000, seed=11, rows_per_second=2000)
     want = generation.generate_purchases(spark, small, n=3000, seed=11)
     assert same_rows(out.drop("created_ms"), want)
+    created = [r["created_ms"] for r in out.orderBy("id").collect()]
+    assert created == sorted(created)
+    per_second = Counter(ms // 1000 for ms in created)
+    # One trigger's worth of slack: the source releases rows per micro-batch.
+    assert max(per_second.values()) <= 2 * 2000
 
 
 def test_stored_metrics_hold_each_run_once(spark, small):
