@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ..functions.clocks import floor_div
 from ..schemas import RECORD_ID
+from ..session import materialize
 
 KEYS = ["test_number", "_pnull", "_ptext"]
 
@@ -96,9 +97,13 @@ def segments_for(
     width: int,
     max_buckets: int = 4096,
 ) -> DataFrame:
-    """Winning segments of ``results`` ranges [lo, hi) (columns or expressions)."""
-    ranges = _clip_wide(_ranges(results, lo, hi, order), points, point_col, width, max_buckets)
-    return winning_segments(ranges, width)
+    """Winning segments of ``results`` ranges [lo, hi) (columns or expressions).
+
+    The ranges (the small side) are written once to the shared folder: the
+    width check, the segment bounds and the covering join all read them.
+    """
+    ranges = materialize(_ranges(results, lo, hi, order))
+    return winning_segments(_clip_wide(ranges, points, point_col, width, max_buckets), width)
 
 
 def _probe(points: DataFrame, point_col: str, width: int) -> DataFrame:
