@@ -8,8 +8,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC clocks, adaptive execution with skew
-# handling, and no web UI.
+# handling, checkpointed copies removed once unreferenced, and no web UI.
 DEFAULT_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -119,3 +119,8 @@ def test_ingest_splits_good_and_quarantined_records(spark, small):
     assert good.count() + quarantine.count() == inputs.purchases(spark, small).count()
     assert good.where("product IS NULL OR number IS NULL").count() == 0
     assert good.where("is_retry").count() > 0
+    first_good = Counter(tuple(r) for r in good.collect())
+    first_quarantined = quarantine.count()
+    again = generation.ingest_purchase_log(spark, small, out=out)
+    assert Counter(tuple(r) for r in again.collect()) == first_good
+    assert spark.read.parquet(f"{out}/quarantine").count() == first_quarantined
