@@ -12,6 +12,7 @@ from streamtally.plans import audit, generation, inputs, streams, totals
 from streamtally.session import new_work_dir
 from streamtally.sources.replay import log_stream
 from streamtally.sources.sinks import read_output_log
+from streamtally.streaming.batch_job import start_batch_job
 from streamtally.streaming import lateness
 from streamtally.streaming.window_job import run_window_job
 
@@ -124,3 +125,54 @@ def test_ingest_splits_good_and_quarantined_records(spark, small):
     again = generation.ingest_purchase_log(spark, small, out=out)
     assert Counter(tuple(r) for r in again.collect()) == first_good
     assert spark.read.parquet(f"{out}/quarantine").count() == first_quarantined
+
+
+def test_a_clean_generated_run_validates_equal(spark, small):
+    import datetime as dt
+
+    from streamtally.sources.tables import read_table
+    from streamtally.streaming.window_job import run_window_job
+    from streamtally.sources.replay import stage_records
+
+    work = new_work_dir(spark, "clean-run")
+    folder = f"{work}/tables"
+    for t in ("shoppers", "products"):
+        read_table(spark, small, t).write.parquet(f"{folder}/{t}.parquet")
+    # Two runs made up for the test: 40 seconds of purchases each, no dirt.
+    start = dt.datetime(2026, 3, 28, 2, 0, tzinfo=dt.timezone.utc)
+    spark.createDataFrame(
+        [
+            (1, "structured-streaming", "no_fault", start, None, 20000, 500),
+            (2, "streaming", "no_fault", start + dt.timedelta(hours=1), None, 20000, 500),
+        ],
+        "test_number long, job string, fault string, started_at timestamp, stopped_at timestamp, "
+        "events_planned long, rows_per_second int",
+    ).write.parquet(f"{folder}/runs.parquet")
+    log = generation.generate_purchase_log(spark, folder, seed=5, out=f"{work}/generated").select(
+        "test_number",
+        F.col("key").cast("binary").alias("key"),
+        F.col("value").cast("binary").alias("value"),
+        F.lit("purchases").alias("topic"),
+        "partition",
+        "offset",
+        F.timestamp_millis("log_ms").alias("timestamp"),
+    )
+    log.write.parquet(f"{folder}/purchase_log.parquet")
+    log = spark.read.parquet(f"{folder}/purchase_log.parquet")
+    stage_records(log.where("test_number = 1"), f"{work}/wsrc")
+    run_window_job(spark, log_stream(spark, f"{work}/wsrc"), f"{work}/wsink", f"{work}/wck")
+    read_output_log(spark, f"{work}/wsink").drop("epoch").write.parquet(f"{folder}/window_output_log.parquet")
+    stage_records(log.where("test_number = 2"), f"{work}/bsrc", slot_ms=10000)
+    q = start_batch_job(log_stream(spark, f"{work}/bsrc", max_files_per_trigger=1), f"{work}/bsink", f"{work}/bck")
+    q.awaitTermination()
+    read_output_log(spark, f"{work}/bsink").drop("epoch").write.parquet(f"{folder}/batch_output_log.parquet")
+
+    windows = audit.audit_window_runs(spark, folder, out=f"{work}/metrics").collect()
+    batches = audit.audit_batch_runs(spark, folder, out=f"{work}/metrics").collect()
+    assert len(windows) >= 7 and len(batches) > 0
+    assert all(r["output_number"] == r["purchases_number"] for r in windows + batches)
+    # Only the still-open last windows of the window-mode run are uncovered.
+    lost = audit.uncovered_by_time(spark, folder).where("test_number = 1")
+    m = log.where("test_number = 1").agg(F.max(F.unix_millis("timestamp"))).first()[0]
+    assert lost.where(F.col("log_ms") - F.pmod("log_ms", F.lit(5000)) + 5000 <= m - 2000).count() == 0
+    assert audit.uncovered_by_offset(spark, folder).where("test_number = 2").count() == 0
