@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 # ISO 8601 with milliseconds and a zone offset (Z, +01:00, ...).
 ISO_MS_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
-ISO_UTC_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
 
 def col_(c) -> Column:
@@ -52,9 +51,31 @@ def iso_to_ms(s) -> Column:
 
 
 def ms_to_iso_utc(ms) -> Column:
-    """Epoch ms -> ``yyyy-MM-ddTHH:mm:ss.SSSZ`` in UTC, whatever the session zone."""
-    ts = F.timestamp_millis(col_(ms))
-    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), ISO_UTC_PATTERN)
+    """Epoch ms -> ``yyyy-MM-ddTHH:mm:ss.SSSZ`` in UTC, whatever the session zone.
+
+    Built from integer arithmetic (a zone-free date plus the time of day), so
+    no conversion through the session zone can shift it across a clock change.
+    """
+    c = col_(ms)
+    day_ms = 86_400_000
+    date = F.date_from_unix_date(floor_div(c, day_ms).cast("int")).cast("string")
+    in_day = F.pmod(c, F.lit(day_ms))
+
+    def part(unit: int, mod: int, width: int) -> Column:
+        return F.lpad(F.pmod(F.call_function("div", in_day, F.lit(unit)), F.lit(mod)).cast("string"), width, "0")
+
+    return F.concat(
+        date,
+        F.lit("T"),
+        part(3_600_000, 24, 2),
+        F.lit(":"),
+        part(60_000, 60, 2),
+        F.lit(":"),
+        part(1000, 60, 2),
+        F.lit("."),
+        part(1, 1000, 3),
+        F.lit("Z"),
+    )
 
 
 def now_ms() -> Column:
