@@ -32,3 +32,38 @@ def test_floors_and_truncation(spark):
         assert r["f"] == r["x"] - r["x"] % 5000
         assert r["d"] == r["x"] // 10000
         assert r["t"] == int(r["x"] / 10000)
+
+
+def test_jobs_agree_across_session_zones(spark, odd):
+    from collections import Counter
+
+    from pyspark.sql import types as T
+
+    from streamtally.plans import audit, logs, totals
+
+    jobs = [
+        logs.decode_window_results,
+        logs.encode_window_results,
+        totals.window_totals,
+        totals.input_rate,
+        audit.latency_windows,
+        audit.throughput_batches,
+        audit.validate_windows,
+    ]
+
+    def rows(job):
+        df = job(spark, odd)
+        cols = [
+            F.unix_millis(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.TimestampType) else F.col(f.name)
+            for f in df.schema.fields
+        ]
+        return Counter(tuple(r) for r in df.select(*cols).collect())
+
+    utc = [rows(j) for j in jobs]
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        berlin = [rows(j) for j in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for job, a, b in zip(jobs, utc, berlin):
+        assert a == b, job.__name__
