@@ -72,13 +72,13 @@ def decode_purchases_strict(log: DataFrame) -> DataFrame:
         F.lit(" offset="),
         F.col("offset").cast("string"),
     )
-    # The check sits in a projected column rather than a filter: Catalyst
-    # pushes filters below joins, where it would also see rows the caller
-    # has already excluded.
-    checked = rows.withColumn(
-        "number", F.when(F.col("number").isNull(), F.raise_error(message)).otherwise(F.col("number"))
-    )
-    return distinct_records(checked).select(*PURCHASE_COLUMNS)
+    # The check is a filter, so no column pruning can drop it (a count still
+    # fails), and it sits above the de-duplicating aggregate on an aggregated
+    # column, so Catalyst cannot push it below a join the caller applied to
+    # the log and make it see records the caller excluded.
+    records = distinct_records(rows)
+    check = F.when(F.col("number").isNull(), F.raise_error(message)).otherwise(F.lit(True))
+    return records.where(check).select(*PURCHASE_COLUMNS)
 
 
 def keyed_records(log: DataFrame) -> DataFrame:

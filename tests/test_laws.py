@@ -58,6 +58,11 @@ def test_strict_decoding_fails_with_the_record_position(spark, small):
     with pytest.raises(PySparkException) as err:
         logs.decode_purchases_strict(spark, small).collect()
     assert "test_number=" in str(err.value) and "offset=" in str(err.value)
+    # Actions that need no columns must fail too.
+    with pytest.raises(PySparkException):
+        logs.decode_purchases_strict(spark, small).count()
+    with pytest.raises(PySparkException):
+        logs.decode_purchases_strict(spark, small).select("offset").collect()
 
 
 def test_strict_decoding_passes_readable_records(spark, small):
