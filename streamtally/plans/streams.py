@@ -124,8 +124,10 @@ def batch_totals_restart(spark: SparkSession, folder: str, stop_after: int | Non
     q = start_batch_job(log_stream(spark, source, max_files_per_trigger=1), sink, checkpoint, fail_in_batch=stop_after)
     try:
         q.awaitTermination()
-    except StreamingQueryException:
-        pass
+    except StreamingQueryException as err:
+        # Only the injected stop is expected; any other failure is real.
+        if "stopped while writing micro-batch" not in str(err):
+            raise
     q = start_batch_job(log_stream(spark, source, max_files_per_trigger=1), sink, checkpoint)
     q.awaitTermination()
     return _batch_sink(spark, sink).select(*BATCH_COLUMNS)
