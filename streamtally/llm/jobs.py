@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import bpe, language, main_text, packing, quality, rules, token_counts, toxicity
+from . import bpe, language, main_text, packing, quality, rules, shingle_links, token_counts, toxicity, vector_links
 from .sampling import bounded_sample, fold, labelled_texts
 
 TOKEN_LIMIT = 4096
@@ -91,3 +91,14 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     pages = read_table(spark, folder, "pages")
     return main_text.extract_main_text(pages, main_text.learn_weights(pages), keep=["page_id", "url"])
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose five-word shingles overlap by 80 percent or more."""
+    return shingle_links.link_texts(read_table(spark, folder, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors with a cosine of 0.95 or more; one of each is kept."""
+    linked = vector_links.link_vectors(read_table(spark, folder, "embeddings"))
+    return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))

@@ -109,7 +109,7 @@ def learn_languages(docs: DataFrame, per_language: int = 2000, text: str = "text
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, 0):
                 found = profiles(part.column(0).fill_null("").to_pylist())
                 names, which = np.unique(part.column(1).to_numpy(zero_copy_only=False).astype(str), return_inverse=True)
                 total = np.zeros((len(names), DIMENSIONS))

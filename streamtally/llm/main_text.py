@@ -108,7 +108,7 @@ def learn_weights(pages: DataFrame, page: str = "html", limit: int = 2000) -> di
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         inside, outside = Counter(), Counter()
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, 0):
                 for one in part.column(0).to_pylist():
                     for kind, text, main, aside in read_items(one):
                         (inside if main and not aside else outside)[kind] += len(text.split()) if text else 1

@@ -49,7 +49,7 @@ def pack(
         kind = "<u2" if bpe.size <= 1 << 16 else "<u4"
         part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for rows in slices(batch, "text"):
+            for rows in slices(batch, 1):
                 ids, at = bpe.encode(rows.column(1).fill_null("").to_pylist())
                 ids = np.insert(ids, at[1:], separator).astype(kind)
                 at = (at + np.arange(len(at))) * ids.itemsize

@@ -3,8 +3,8 @@
 Every word has a random index vector of signs.  A frequent word's vector is
 the sum of the index vectors found around it in a sample of texts, so words
 used alike point alike; rare words share one vector.  A text is described by
-the mean vector of its words and by how long the mean index vectors of its
-words and of its word pairs are: repetition makes them long.  A network
+the mean vector of its words, their number, and how often its words and word
+pairs repeat.  A network
 with one hidden layer turns that into a probability, which is calibrated by a
 temperature fitted on texts it wasn't trained on.
 """
@@ -41,10 +41,13 @@ def _sums(values: np.ndarray, at: np.ndarray) -> np.ndarray:
     return out
 
 
-def _repetition(index: np.ndarray, at: np.ndarray, count: np.ndarray) -> np.ndarray:
-    """About 0 where all words differ, and the log of how often each occurs where they repeat."""
-    length = (_sums(index, at) ** 2).sum(1) / DIMENSIONS
-    return np.log((length + 1) / (count + 1))
+def _repetition(values: np.ndarray, text: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The log of how often, on average over a text's words, the same value occurs in it."""
+    keys = np.sort(text.astype(np.uint64) << np.uint64(40) | values >> np.uint64(24))
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
+    times = np.diff(np.append(starts, len(keys))).astype(float)
+    squares = np.bincount((keys[starts] >> np.uint64(40)).astype(np.int64), times**2, len(count))
+    return np.log1p(squares / np.maximum(count, 1))
 
 
 @dataclass(frozen=True)
@@ -63,12 +66,12 @@ class WordVectors:
     def describe(self, column: pa.Array) -> np.ndarray:
         """The features of every text."""
         found, at = tokens(column)
-        count = np.diff(at)
-        pooled = _sums(self.vectors[self.rows(found)], at) / np.maximum(count, 1)[:, None]
-        index = _index_vectors(found)
-        pairs = _index_vectors(found[:-1] * PAIR + found[1:]) if len(found) else index
-        starts = np.minimum(at, len(pairs))
-        more = [_repetition(index, at, count), _repetition(pairs, starts, np.diff(starts)), np.log1p(count)]
+        count, size = np.diff(at), len(self.vectors)
+        text = np.repeat(np.arange(len(count)), count)
+        times = np.bincount(text * size + self.rows(found), minlength=len(count) * size).reshape(len(count), size)
+        pooled = times.astype(np.float32) @ self.vectors / np.maximum(count, 1)[:, None]
+        pairs = mixed(found[:-1] * PAIR + found[1:])
+        more = [_repetition(found, text, count), _repetition(pairs, text[:-1], count), np.log1p(count)]
         return np.column_stack([pooled, *more]).astype(np.float32)
 
 
@@ -120,7 +123,7 @@ def learn_word_vectors(texts: DataFrame, vocabulary: int = VOCABULARY) -> WordVe
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, 0):
                 word, n = np.unique(tokens(part.column(0).fill_null(""))[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], names=["word", "n"])
 
@@ -133,7 +136,7 @@ def learn_word_vectors(texts: DataFrame, vocabulary: int = VOCABULARY) -> WordVe
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((len(words) + 1, DIMENSIONS))
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, 0):
                 found, at = tokens(part.column(0).fill_null(""))
                 text, row, index = np.repeat(np.arange(len(at) - 1), np.diff(at)), known.rows(found), _index_vectors(found)
                 order = np.argsort(row, kind="stable")
@@ -162,7 +165,7 @@ def learn_quality(sample: DataFrame) -> QualityModel:
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, 1):
                 found = [x.tobytes() for x in vectors.describe(part.column(1).fill_null(""))]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.binary()), part.column(2)], names=["doc_id", "x", "label"])
 

@@ -43,15 +43,16 @@ def with_results(
     """
     new = {name.lower() for name, _ in fields}
     kept = [c for c in (rows.columns if keep is None else keep) if c.lower() not in new]
-    source = rows.select(*[_quoted(c) for c in kept], rows[_quoted(column)].alias("__text"))
+    own = column in kept
+    source = rows.select(*map(_quoted, kept), *([] if own else [rows[_quoted(column)].cast("string").alias("__text")]))
+    at = kept.index(column) if own else len(kept)
     schema = T.StructType([rows.schema[c] for c in kept] + [T.StructField(n, t, True) for n, t in fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "__text"):
-                text = part.column(part.num_columns - 1).fill_null("")
-                results = [pa.array(x) for x in compute(text)]
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *results], names=schema.names)
+            for part in slices(batch, at):
+                results = [pa.array(x) for x in compute(part.column(at).fill_null(""))]
+                yield pa.RecordBatch.from_arrays([*part.columns[: len(kept)], *results], names=schema.names)
 
     return source.mapInArrow(run, schema)
 
@@ -60,11 +61,11 @@ def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: int, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each part holds about ``limit`` bytes of text, or one longer text."""
     if not batch.num_rows:
         return
-    ends = _offsets(batch.column(batch.schema.get_field_index(column)))[1:]
+    ends = _offsets(batch.column(column))[1:]
     at = 0
     while at < batch.num_rows:
         before = ends[at - 1] if at else 0

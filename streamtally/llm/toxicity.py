@@ -93,7 +93,7 @@ def learn_toxicity(confirmed: DataFrame, unlabelled: DataFrame, prior: float, te
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, 0):
                 found = [x.tobytes() for x in _word_sets(part.column(0).fill_null(""))]
                 yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), part.column(1)], names=["words", "confirmed"])
 
