@@ -34,6 +34,7 @@ from .texts import mixed, with_results, words
 SHINGLE = 5
 KEYS, VALUES = 40, 4
 BLOCK = 512
+BROADCAST_IDS = 1_000_000  # 8 MB; with more ids the texts are shuffled to them
 _FACTORS = np.random.default_rng(3).integers(1, 1 << 63, KEYS * VALUES, dtype=np.uint64) | np.uint64(1)
 
 
@@ -227,6 +228,8 @@ def _verified(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs that truly link; only their texts are read and cut into shingles again."""
     pairs = materialize(pairs)
     needed = materialize(pairs.selectExpr("explode(array(a, b)) AS doc_id").distinct())
+    if needed.count() <= BROADCAST_IDS:
+        needed = F.broadcast(needed)
 
     def compute(column: pa.Array) -> list:
         sets, at = shingle_sets(column)
