@@ -19,8 +19,20 @@ def utf8(c) -> Column:
 
 
 def parse_purchase(value) -> Column:
-    """Purchase JSON text -> struct(userId, product, number, timestamp)."""
-    return F.from_json(col_(value), PURCHASE_JSON, _PERMISSIVE)
+    """Purchase JSON text -> struct(userId, product, number, timestamp).
+
+    ``product`` stays a variant, to be read with ``json_text``.  Text after
+    the object makes the payload unreadable, as single quotes do.
+    """
+    text = col_(value)
+    whole = F.when(F.rtrim(text, F.lit(" \t\r\n")).endswith("}"), text)
+    return F.from_json(whole, PURCHASE_JSON, {**_PERMISSIVE, "allowSingleQuotes": "false"})
+
+
+def json_text(value) -> Column:
+    """A variant's text if it is a JSON string, else null."""
+    variant = col_(value)
+    return F.when(F.schema_of_variant(variant) == "STRING", F.variant_get(variant, "$", "string"))
 
 
 def parse_window_result(value) -> Column:
@@ -84,7 +96,7 @@ def batch_result_json(
     max_offset="max_offset",
     end_ms="end_ms",
 ) -> Column:
-    """Ten-field batch result JSON with epoch-millisecond times."""
+    """Ten-field batch result JSON with epoch-millisecond times; nulls written out."""
     return F.to_json(
         F.struct(
             col_(product).alias("product"),
@@ -97,7 +109,8 @@ def batch_result_json(
             col_(min_offset).alias("minWindowOffset"),
             col_(max_offset).alias("maxWindowOffset"),
             col_(end_ms).alias("endOfProcessingTimestamp"),
-        )
+        ),
+        {"ignoreNullFields": "false"},
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.clocks import epoch_ms, now_ms
 from ..functions.codecs import (
     batch_result_columns,
+    json_text,
     parse_batch_result,
     parse_purchase,
     parse_window_result,
@@ -47,7 +48,7 @@ def decode_purchases(log: DataFrame, distinct: bool = True) -> DataFrame:
         "partition",
         "offset",
         F.col("j.userId").alias("user_id"),
-        F.col("j.product").alias("product"),
+        json_text("j.product").alias("product"),
         F.col("j.number").alias("number"),
         F.col("j.timestamp").alias("created_ms"),
         "key",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.clocks import floor_to
-from ..functions.codecs import utf8
+from ..functions.codecs import json_text, parse_purchase, utf8
 from ..schemas import BATCH_MODE, RECORD_ID, WINDOW_MODE
 from . import prefix
 from .decode import (
@@ -157,28 +157,21 @@ def rate_cap_violations(rates: DataFrame, runs: DataFrame) -> DataFrame:
 
 def decode_errors(log: DataFrame) -> DataFrame:
     """Per run, unreadable or incomplete payloads by the first thing wrong with them."""
-    text = utf8("value")
-    j = F.from_json(
-        text,
-        "userId INT, product STRING, number INT",
-        {"mode": "PERMISSIVE"},
-    )
-    recs = distinct_records(log.select(*RECORD_ID, "value"))
-    checked = recs.select("test_number", text.alias("v"), j.alias("j"))
+    # The reason is found before repeats are dropped, so no payload is shuffled.
+    checked = log.select(*RECORD_ID, utf8("value").alias("v"), parse_purchase(utf8("value")).alias("j"))
+    checked = checked.select(*RECORD_ID, "v", "j.userId", json_text("j.product").alias("product"), "j.number")
+    unread = F.coalesce(F.col("product"), F.col("number").cast("string"), F.col("userId").cast("string")).isNull()
+    whole = F.rtrim("v", F.lit(" \t\r\n")).endswith("}") & F.schema_of_variant(F.try_parse_json("v")).startswith("OBJECT")
     reason = (
         F.when(F.col("v").isNull(), "null_value")
         .when(F.length("v") == 0, "empty")
-        .when(F.json_object_keys("v").isNull(), "not_json")
-        .when(F.col("j.product").isNull(), "no_product")
-        .when(F.col("j.number").isNull(), "no_number")
-        .when(F.col("j.userId").isNull(), "no_user")
-    )
-    return (
-        checked.select("test_number", reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
-        .groupBy("test_number", "reason")
-        .agg(F.count(F.lit(1)).alias("n_records"))
+        .when(unread & ~F.coalesce(whole, F.lit(False)), "not_json")
+        .when(F.col("product").isNull(), "no_product")
+        .when(F.col("number").isNull(), "no_number")
+        .when(F.col("userId").isNull(), "no_user")
     )
+    bad = checked.select(*RECORD_ID, reason.alias("reason")).where(F.col("reason").isNotNull())
+    return distinct_records(bad).groupBy("test_number", "reason").agg(F.count(F.lit(1)).alias("n_records"))
 
 
 def check_output_log(log: DataFrame, runs: DataFrame, mode: str, source: str) -> DataFrame:

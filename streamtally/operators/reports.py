@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.clocks import floor_to
@@ -123,7 +123,7 @@ def result_series(window_distinct: DataFrame, batch_distinct: DataFrame) -> Data
     ])
     order = [F.col("time_ms").asc(), F.col("product").asc_nulls_first(), F.col("out_ms").asc()]
     numbered = number_rows(w.unionByName(b), order, ["test_number"], out="seq")
-    return numbered.select("mode", "test_number", "seq", "time_ms", "product", "total_count", "end_ms", "out_ms")
+    return numbered.select("mode", "test_number", "seq", "time_ms", "product", "total_count", "end_ms", "out_ms").orderBy("test_number", "seq")
 
 
 def run_summary(
@@ -272,3 +272,59 @@ def window_count_gaps(totals: DataFrame, window_distinct: DataFrame) -> DataFram
     return both.where(
         F.col("reported_count").isNull() | (F.col("reported_count") != F.col("input_count"))
     ).withColumn("gap", F.col("reported_count") - F.col("input_count"))
+
+
+def window_watermark_drops(totals: DataFrame, window_distinct: DataFrame) -> DataFrame:
+    """Per run and window, input records against reported ones, for runs with window results.
+
+    Of several results of a window and product the earliest counts, on ties the
+    largest.  ``dropped`` is the gap where a product has a result, ``unreported``
+    the input of products that have none.
+    """
+    key = ["test_number", "window_start", "product"]
+    best = F.min_by("total_count", F.struct("out_ms", -F.col("total_count")))
+    results = window_distinct.groupBy(*key).agg(best.alias("reported"), F.lit(True).alias("has_result"))
+    inputs = totals.join(window_distinct.select("test_number").distinct(), "test_number", "left_semi")
+    inputs = inputs.select(*key, F.col("total_count").alias("input"))
+    # A null product equals a null product, so both sides are stacked and grouped instead of joined.
+    both = inputs.unionByName(results, allowMissingColumns=True).groupBy(*key)
+    both = both.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("input", "reported")], F.max("has_result").alias("has_result"))
+    gap = F.when(F.col("has_result"), F.col("input") - F.col("reported")).otherwise(0)
+    missing = F.when(F.col("has_result").isNull(), F.col("input")).otherwise(0)
+    return both.groupBy("test_number", "window_start").agg(
+        F.sum("input").alias("input_count"),
+        F.sum("reported").alias("reported_count"),
+        F.sum(gap).alias("dropped"),
+        F.sum(missing).alias("unreported"),
+    )
+
+
+def replay_lag(batch_distinct: DataFrame, gap_ms: int = 5000) -> DataFrame:
+    """Per run and micro-batch, how far ingestion lagged behind the newest record taken in.
+
+    Results carry no batch number: a new micro-batch begins where the next
+    ingestion time is more than ``gap_ms`` later.  Replays count once.
+    """
+    fields = [c for c in batch_distinct.columns if c not in ("out_ms", "copies")]
+    once = batch_distinct.select(*fields).distinct()
+    # One row per run and ingestion time; windows then run over micro-batches, not results.
+    per_time = once.groupBy("test_number", "min_ingest_ms").agg(
+        F.count("*").alias("n_results"),
+        F.sum("total_count").alias("n_records"),
+        F.max("max_log_ms").alias("newest_log_ms"),
+        F.max("max_ingest_ms").alias("ingest_ms"),
+    )
+    in_order = Window.partitionBy("test_number").orderBy("min_ingest_ms")
+    later = F.col("min_ingest_ms") - F.lag("min_ingest_ms").over(in_order)
+    begins = per_time.withColumn("begins", F.when(later.isNull() | (later > gap_ms), 1).otherwise(0))
+    numbered = begins.withColumn("batch_no", F.sum("begins").over(in_order))
+    return (
+        numbered.groupBy("test_number", "batch_no")
+        .agg(
+            F.sum("n_results").alias("n_results"),
+            F.sum("n_records").alias("n_records"),
+            F.max("newest_log_ms").alias("newest_log_ms"),
+            F.max("ingest_ms").alias("ingest_ms"),
+        )
+        .withColumn("lag_ms", F.col("ingest_ms") - F.col("newest_log_ms"))
+    )

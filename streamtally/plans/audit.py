@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.errors import AnalysisException
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from ..operators import aggregate, decode, metrics, reconcile, reports
 from ..operators import audit as audit_ops
 from ..schemas import BATCH_MODE, BATCH_RESULT_FIELDS, WINDOW_MODE, WINDOW_RESULT_FIELDS
 from ..session import materialize, new_work_dir
-from ..sources.sinks import write_run_metrics
+from ..sources.run_tables import read_runs, write_runs
 from ..sources.tables import read_log
 from . import inputs
 
@@ -151,6 +150,17 @@ def window_count_gaps(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def window_watermark_drops(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run and window: input records the window job dropped as late or never reported."""
+    totals = aggregate.window_totals(inputs.purchases(spark, folder))
+    return reports.window_watermark_drops(totals, inputs.window_distinct(spark, folder))
+
+
+def replay_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run and micro-batch: how far ingestion lagged behind the newest record taken in."""
+    return reports.replay_lag(inputs.batch_distinct(spark, folder))
+
+
 def replayed_results(spark: SparkSession, folder: str) -> DataFrame:
     """Results emitted more than once with different output times."""
     return reports.replayed_results(inputs.window_distinct(spark, folder), inputs.batch_distinct(spark, folder))
@@ -237,11 +247,12 @@ def audit_mode(spark: SparkSession, folder: str, mode: str, out: str | None = No
             log_in, read_log(spark, folder, source), inputs.runs(spark, folder), mode, purchases=decoded
         )
         lost = reconcile.uncovered_by_offset(decoded, tables["results"])
-        for row in lost.groupBy("test_number").count().collect():
-            log.warning("run %s: %s input purchases covered by no batch result", row["test_number"], row["count"])
+        counts = ids.join(lost.groupBy("test_number").count(), "test_number", "left").orderBy("test_number")
+        for row in counts.toLocalIterator():
+            log.warning("run %s: %s input purchases covered by no batch result", row["test_number"], row["count"] or 0)
     else:
         tables = audit_ops.audit_run(log_in, read_log(spark, folder, source), inputs.runs(spark, folder), mode)
-    write_run_metrics({k: tables[k] for k in _METRIC_TABLES}, out, new_work_dir(spark, "run-metrics-staging"))
+    write_runs({k: tables[k] for k in _METRIC_TABLES}, inputs.runs_of_mode(spark, folder, mode), out, ["job", "fault", "test_number"])
     (
         tables["rejected_records"]
         .write.mode("overwrite")
@@ -261,11 +272,7 @@ _STORED_SCHEMAS = {
 
 def _stored(spark: SparkSession, out: str, table: str, mode: str) -> DataFrame:
     """A stored metric table's rows of ``mode``; empty when no run has rows yet."""
-    try:
-        stored = spark.read.schema(_STORED_SCHEMAS[table]).parquet(f"{out}/{table}")
-    except AnalysisException:
-        stored = spark.createDataFrame([], _STORED_SCHEMAS[table])
-    return stored.where(F.col("job") == mode)
+    return read_runs(spark, out, table, _STORED_SCHEMAS[table]).where(F.col("job") == mode)
 
 
 def audit_window_runs(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -778,8 +778,7 @@ WHERE p.product IS NOT NULL AND p.number IS NOT NULL"""
 
 ENCODE_BATCH_RESULTS_SQL = f"""WITH {_BATCH_RESULTS}
 SELECT test_number, product AS key,
-       '{{' || CASE WHEN product IS NULL THEN '' ELSE '"product":' || to_json(product) || ',' END
-       || '"totalCount":' || total_count || ',"totalNumber":' || total_number
+       '{{"product":' || coalesce(to_json(product), 'null') || ',"totalCount":' || total_count || ',"totalNumber":' || total_number
        || ',"minWindowKafkaTime":' || min_log_ms || ',"maxWindowKafkaTime":' || max_log_ms
        || ',"minWindowSparkTime":' || min_ingest_ms || ',"maxWindowSparkTime":' || max_ingest_ms
        || ',"minWindowOffset":' || min_offset || ',"maxWindowOffset":' || max_offset

@@ -119,7 +119,7 @@ def batch_totals_restart(spark: SparkSession, folder: str, stop_after: int | Non
     source, sink, checkpoint = f"{work}/source", f"{work}/sink", f"{work}/checkpoint"
     stage_records(inputs.purchase_log(spark, folder), source, slot_ms=10000)
     if stop_after is None:
-        n_batches = spark.read.parquet(source).select("run", "slot").distinct().count()
+        n_batches = spark.read.parquet(source).select("slot").distinct().count()
         stop_after = n_batches // 2
     q = start_batch_job(log_stream(spark, source, max_files_per_trigger=1), sink, checkpoint, fail_in_batch=stop_after)
     try:

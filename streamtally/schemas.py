@@ -23,7 +23,7 @@ RECORD_ID = ["test_number", "partition", "offset"]
 PURCHASE_JSON = T.StructType(
     [
         T.StructField("userId", T.IntegerType()),
-        T.StructField("product", T.StringType()),
+        T.StructField("product", T.VariantType()),
         T.StructField("number", T.IntegerType()),
         T.StructField("timestamp", T.LongType()),
     ]

@@ -116,7 +116,7 @@ def test_window_audit_returns_labelled_validation(spark, small):
 def test_ingest_splits_good_and_quarantined_records(spark, small):
     out = new_work_dir(spark, "ingest")
     good = generation.ingest_purchase_log(spark, small, out=out)
-    quarantine = spark.read.parquet(f"{out}/quarantine")
+    quarantine = generation.quarantined_records(spark, out)
     assert good.count() + quarantine.count() == inputs.purchases(spark, small).count()
     assert good.where("product IS NULL OR number IS NULL").count() == 0
     assert good.where("is_retry").count() > 0
@@ -124,7 +124,7 @@ def test_ingest_splits_good_and_quarantined_records(spark, small):
     first_quarantined = quarantine.count()
     again = generation.ingest_purchase_log(spark, small, out=out)
     assert Counter(tuple(r) for r in again.collect()) == first_good
-    assert spark.read.parquet(f"{out}/quarantine").count() == first_quarantined
+    assert generation.quarantined_records(spark, out).count() == first_quarantined
 
 
 def test_a_clean_generated_run_validates_equal(spark, small):
