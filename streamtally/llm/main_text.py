@@ -53,7 +53,7 @@ _ITEM = re.compile(
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
-WORD, MISSING_TAG, LARGEST = 1.0, -1.0, 4.0
+WORD, BLOCK_TAG, LARGEST = 1.0, -0.5, 4.0  # BLOCK_TAG: a block's tag without a learned weight
 
 
 def read_items(page: str) -> list[tuple[str, str, bool, bool]]:
@@ -99,7 +99,7 @@ def learn_weights(pages: DataFrame, page: str = "html", limit: int = 2000) -> di
     Labelled are those of about ``limit`` pages that mark their article
     themselves, with an ``article`` or ``main`` element; menus, adverts and the
     like within it count as outside.  Without such pages the weights are empty
-    and the scan falls back on one point per word and one off per tag.
+    and the scan falls back on one point per word and half a point off per block's tag.
     """
     rows = pages.select(F.col(page).alias("text")).where(F.lower("text").rlike("<(article|main)[ >]"))
     n = rows.count()
@@ -133,7 +133,7 @@ def extract(page: str, weights: dict[str, float]) -> str:
             weight = -WORD if aside else weights.get(kind, WORD)
             total += weight * len(text.split())
         else:
-            total += weights.get(kind, MISSING_TAG)
+            total += weights.get(kind, 0.0 if kind == "<!" or kind.lstrip("</") in INLINE else BLOCK_TAG)
         if total <= 0:
             total, begin = 0.0, i + 1
         elif total > best:
