@@ -37,8 +37,6 @@ INLINE = set(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
 
-VOID = set("area base br col embed hr img input link meta source track wbr".split())
-
 # Words of class, id and role attributes that name menus, adverts, notices and comments.
 NAMED_ASIDE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|modal|nav\w*|newsletter|"
@@ -71,10 +69,7 @@ def read_items(page: str) -> list[tuple[str, str, bool, bool]]:
         text(m.start())
         at = m.end()
         tag = (m["tag"] or "").lower()
-        if not tag:
-            if m["raw"] is None and m[0].startswith("<!--"):
-                continue
-            items.append(("<!", "", stack[-1][1], True))
+        if not tag:  # comments, scripts and the like
             continue
         items.append((f"<{m['end']}{tag}", "", stack[-1][1], stack[-1][2]))
         if tag not in HOLDERS:
@@ -120,7 +115,7 @@ def learn_weights(pages: DataFrame, page: str = "html", limit: int = 2000) -> di
     weights = {}
     for kind, inside, outside in totals.orderBy(F.desc(F.col("sum(inside)") + F.col("sum(outside)")), "kind").limit(2000).collect():
         odds = max(-LARGEST, min(LARGEST, math.log((inside + 1) / (outside + 1))))
-        weights[kind] = min(odds - LARGEST, -0.1) if kind[0] == "<" else odds
+        weights[kind] = min(odds, -0.1) if kind[0] == "<" else odds
     return weights
 
 
@@ -133,7 +128,7 @@ def extract(page: str, weights: dict[str, float]) -> str:
             weight = -WORD if aside else weights.get(kind, WORD)
             total += weight * len(text.split())
         else:
-            total += weights.get(kind, 0.0 if kind == "<!" or kind.lstrip("</") in INLINE else BLOCK_TAG)
+            total += weights.get(kind, 0.0 if kind.lstrip("</") in INLINE else BLOCK_TAG)
         if total <= 0:
             total, begin = 0.0, i + 1
         elif total > best:
@@ -145,7 +140,7 @@ def extract(page: str, weights: dict[str, float]) -> str:
                 line.append(text)
         elif kind in ("<br", "</br"):
             line.append(" ")
-        elif kind.lstrip("</") not in INLINE and kind != "<!":
+        elif kind.lstrip("</") not in INLINE:
             lines.append("".join(line))
             line = []
     lines.append("".join(line))
