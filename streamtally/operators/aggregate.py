@@ -17,15 +17,24 @@ WINDOW_MS = 5000
 BATCH_MS = 10000
 
 
-def window_totals(purchases: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
+def window_totals(purchases: DataFrame, size_ms: int = WINDOW_MS, slide_ms: int | None = None) -> DataFrame:
     """Per run, product and epoch-aligned window: purchases and units.
 
     ``total_count`` counts records with a quantity; ``total_number`` sums
-    them (null when none).  Null products form their own group.
+    them (null when none).  Null products form their own group.  With
+    ``slide_ms`` below ``size_ms`` windows start at every multiple of it and
+    overlap, and a record counts in each window that holds it.
     """
+    slide = slide_ms or size_ms
+    newest = floor_to("log_ms", slide)
+    if slide == size_ms:
+        rows = purchases.withColumn("window_start", newest)
+    else:
+        oldest = floor_to(F.col("log_ms") - size_ms, slide) + slide
+        starts = F.when(oldest <= newest, F.sequence(oldest, newest, F.lit(slide).cast("long")))
+        rows = purchases.withColumn("window_start", F.explode(starts))
     return (
-        purchases.withColumn("window_start", floor_to("log_ms", size_ms))
-        .groupBy("test_number", "product", "window_start")
+        rows.groupBy("test_number", "product", "window_start")
         .agg(
             F.count("number").alias("total_count"),
             F.sum("number").cast("long").alias("total_number"),

@@ -7,7 +7,7 @@ columns cross the network, never the raw JSON.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.clocks import epoch_ms, now_ms
@@ -28,17 +28,19 @@ def distinct_records(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(RECORD_ID)
 
 
-def decode_purchases(log: DataFrame, distinct: bool = True) -> DataFrame:
+def decode_purchases(log: DataFrame, distinct: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """Permissive decode: broken payloads give null fields and stay in.
 
     Columns: test_number, partition, offset, user_id, product, number,
     created_ms, key, log_ms.  ``distinct=False`` keeps archive repeats, for
     callers that de-duplicate later on a partitioning they already have.
+    ``keep`` names columns of the log to carry along.
     """
     parsed = log.select(
         "test_number",
         "partition",
         "offset",
+        *keep,
         parse_purchase(utf8("value")).alias("j"),
         utf8("key").alias("key"),
         epoch_ms("timestamp").alias("log_ms"),
@@ -53,10 +55,35 @@ def decode_purchases(log: DataFrame, distinct: bool = True) -> DataFrame:
         F.col("j.timestamp").alias("created_ms"),
         "key",
         "log_ms",
+        *keep,
     )
     return distinct_records(out) if distinct else out
 
 
+def decode_for_ingestion(log: DataFrame) -> DataFrame:
+    """Distinct decoded purchases with ``is_retry``, and ``reason`` and ``value`` of the unreadable ones.
+
+    A record without a product or a quantity is unreadable and keeps its raw
+    value.  A retry repeats the key and value of an earlier offset of its run
+    and partition; readable values are compared by their SHA-256 digest, so
+    only unreadable ones are shuffled.
+    """
+    reason = (
+        F.when(F.col("product").isNull() & F.col("number").isNull(), "unreadable")
+        .when(F.col("product").isNull(), "no_product")
+        .when(F.col("number").isNull(), "no_number")
+    )
+    bad = F.col("reason").isNotNull()
+    rows = decode_purchases(log, distinct=False, keep=("value",)).withColumn("reason", reason)
+    # Unreadable records are told apart by offset, so that many equal ones don't meet in one task.
+    same = F.when(bad, F.col("offset").cast("string").cast("binary")).otherwise(F.unhex(F.sha2("value", 256)))
+    rows = rows.withColumns({"_same": same, "value": F.when(bad, utf8("value"))})
+    near = ["test_number", "partition", "_same"]
+    records = rows.repartition(*near).dropDuplicates([*near, "offset"])
+    copies = Window.partitionBy(*near, "key").orderBy("offset")
+    return records.withColumn("is_retry", F.row_number().over(copies) > 1).drop("_same")
+
+
 def decode_purchases_strict(log: DataFrame) -> DataFrame:
     """Decode as batch mode does: a record without a readable quantity fails the job.
 

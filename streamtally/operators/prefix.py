@@ -32,13 +32,18 @@ def running_max_before(
     value_col: str,
     out: str = "prior_max",
     block: int = DEFAULT_BLOCK,
+    repeats: bool = False,
 ) -> DataFrame:
     """Add ``out`` = max of ``value_col`` over earlier rows of the group (null for the first).
 
-    ``order_col`` must be an integer that is unique within the group.
+    ``order_col`` must be an integer that is unique within the group, or with
+    ``repeats`` one whose rows are copies; then one of them is kept.
     """
     d = df.withColumn("_blk", floor_div(order_col, block))
     blocks = _blocks_before(d, group_cols, value_col, F.max)
+    if repeats:
+        # Copies change no maximum; they are dropped on the partitioning that the window needs.
+        d = d.repartition(*group_cols, "_blk").dropDuplicates([*group_cols, "_blk", order_col])
     w = Window.partitionBy(*group_cols, "_blk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     d = d.withColumn("_inblk", F.max(value_col).over(w))
     return (

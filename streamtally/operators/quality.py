@@ -34,24 +34,17 @@ def archive_duplicates(log: DataFrame, source: str) -> DataFrame:
 def producer_duplicates(log: DataFrame) -> DataFrame:
     """Groups of records of one partition equal in key, value bytes and log time.
 
-    Two passes keep the raw values off the network: a 64-bit hash of
-    (key, value, time) finds candidate groups with narrow rows, and only
-    records in candidate groups are compared byte for byte.
+    Values are compared by length and SHA-256 digest, so no payload is
+    shuffled.  Copies and archive repeats share their log time, so one
+    shuffle on it serves both steps.
     """
-    rows = log.where(F.col("value").isNotNull() & (F.length("value") > 0)).withColumn(
-        "_h", F.xxhash64(F.col("key").isNull(), "key", "value", "timestamp")
-    )
-    per_hash = (
-        rows.select(*RECORD_ID, "_h")
-        .dropDuplicates(RECORD_ID)
-        .groupBy("test_number", "partition", "_h")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1)
-        .drop("_n")
-    )
-    candidates = distinct_records(rows.join(per_hash, ["test_number", "partition", "_h"], "left_semi"))
+    rows = log.where(F.length("value") > 0).select(
+        *RECORD_ID, "key", "timestamp", F.length("value").alias("size"), F.unhex(F.sha2("value", 256)).alias("digest")
+    )
+    near = ["test_number", "partition", "timestamp"]
+    records = rows.repartition(*near).dropDuplicates([*near, "offset"])
     return (
-        candidates.groupBy("test_number", "partition", "key", "value", "timestamp")
+        records.groupBy(*near, "key", "size", "digest")
         .agg(F.min("offset").alias("first_offset"), F.count(F.lit(1)).alias("n_copies"))
         .where(F.col("n_copies") > 1)
         .select(
@@ -65,15 +58,19 @@ def producer_duplicates(log: DataFrame) -> DataFrame:
     )
 
 
-def late_purchases(records: DataFrame, delay_ms: int = WATERMARK_MS, window_ms: int = WINDOW_MS) -> DataFrame:
+def _with_prior_max(rows: DataFrame) -> DataFrame:
+    """Distinct records with ``prior_max``, the largest log time before them in their partition."""
+    return prefix.running_max_before(rows, ["test_number", "partition"], "offset", "log_ms", out="prior_max", repeats=True)
+
+
+def late_purchases(rows: DataFrame, delay_ms: int = WATERMARK_MS, window_ms: int = WINDOW_MS) -> DataFrame:
     """Records behind the log time already seen in their partition by more than the watermark.
 
-    ``records``: distinct records with test_number, partition, offset, log_ms.
+    ``rows``: test_number, partition, offset and log_ms, archive repeats allowed.
     """
-    seen = prefix.running_max_before(records, ["test_number", "partition"], "offset", "log_ms", out="prior_max")
     wm = F.col("prior_max") - F.lit(delay_ms)
     window_end = floor_to("log_ms", window_ms) + F.lit(window_ms)
-    return seen.where(F.col("prior_max").isNotNull() & (window_end <= wm)).select(
+    return _with_prior_max(rows).where(F.col("prior_max").isNotNull() & (window_end <= wm)).select(
         "test_number",
         "partition",
         "offset",
@@ -83,6 +80,31 @@ def late_purchases(records: DataFrame, delay_ms: int = WATERMARK_MS, window_ms:
     )
 
 
+def watermark_choice(purchases: DataFrame, delays_ms: list[int], window_ms: int = WINDOW_MS) -> DataFrame:
+    """Per run and candidate watermark delay, how many records and window totals would lose input.
+
+    ``purchases`` may hold archive repeats.  All delays are counted in one
+    pass: first per product and window, then per run.
+    """
+    overdue = F.col("prior_max") - floor_to("log_ms", window_ms) - F.lit(window_ms)
+    seen = _with_prior_max(purchases.select(*RECORD_ID, "product", "log_ms"))
+    per_total = seen.groupBy("test_number", "product", floor_to("log_ms", window_ms).alias("window_start")).agg(
+        F.count(F.lit(1)).alias("n"), *[F.count_if(overdue >= d).alias(f"dropped_{d}") for d in delays_ms]
+    )
+    per_run = per_total.groupBy("test_number").agg(
+        F.sum("n").alias("n_records"),
+        *[F.sum(f"dropped_{d}").alias(f"dropped_{d}") for d in delays_ms],
+        *[F.count_if(F.col(f"dropped_{d}") > 0).alias(f"hit_{d}") for d in delays_ms],
+    )
+    lines = [
+        F.struct(F.lit(d).cast("long").alias("delay_ms"), F.col(f"dropped_{d}").alias("n_dropped"), F.col(f"hit_{d}").alias("n_totals_hit"))
+        for d in delays_ms
+    ]
+    return per_run.select("test_number", "n_records", F.inline(F.array(*lines))).select(
+        "test_number", "delay_ms", "n_records", "n_dropped", (F.col("n_dropped") / F.col("n_records")).alias("dropped_share"), "n_totals_hit"
+    )
+
+
 def key_payload_mismatch(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """Purchases whose record key is null or differs from the payload product."""
     names = products.select(F.col("product").alias("_name")).distinct()

@@ -47,6 +47,18 @@ def recount_by_offset(purchases: DataFrame, results: DataFrame, width: int = OFF
     return intervals.recount(results, credited, BATCH_RESULT_FIELDS)
 
 
+def with_home(purchases: DataFrame) -> DataFrame:
+    """Mark with ``at_home`` the purchases in a log partition that also holds records keyed by their product.
+
+    Offsets count per partition, so a batch result's range says nothing about
+    partitions that its product doesn't use.
+    """
+    homes = purchases.select("test_number", "partition", F.col("key").alias("product")).distinct()
+    same = [F.col(f"p.{c}").eqNullSafe(F.col(f"h.{c}")) for c in ("test_number", "partition", "product")]
+    joined = purchases.alias("p").join(homes.alias("h"), same, "left")
+    return joined.select("p.*", F.col("h.partition").isNotNull().alias("at_home"))
+
+
 def uncovered_by_time(purchases: DataFrame, results: DataFrame, width: int = TIME_BUCKET_MS) -> DataFrame:
     """Purchases no window result covers."""
     return intervals.uncovered(purchases, window_segments(purchases, results, width), "log_ms", width)

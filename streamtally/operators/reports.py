@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.clocks import floor_to
-from ..schemas import BATCH_MODE, WINDOW_MODE
+from ..schemas import BATCH_MODE, RECORD_ID, WINDOW_MODE
 from .numbering import number_rows
 
 
@@ -129,67 +129,113 @@ def result_series(window_distinct: DataFrame, batch_distinct: DataFrame) -> Data
 def run_summary(
     runs: DataFrame,
     counts: DataFrame,
-    window_distinct: DataFrame,
-    batch_distinct: DataFrame,
     replays: DataFrame,
-    uncovered_time: DataFrame,
-    uncovered_offset: DataFrame,
-    window_validation: DataFrame,
-    batch_validation: DataFrame,
-    window_latency: DataFrame,
-    batch_latency: DataFrame,
+    by_mode: dict[str, tuple[DataFrame, DataFrame, DataFrame]],
 ) -> DataFrame:
-    """One line per run: input volume, output damage and worst latency, by the run's mode."""
+    """One line per run: input volume, output damage and worst latency, by the run's mode.
 
-    def per_mode(mode, distinct, uncov, validation, lat):
-        res = distinct.groupBy("test_number").agg(
-            F.count(F.lit(1)).alias("n_results"), F.sum(F.col("copies") - 1).cast("long").alias("n_copies")
+    ``by_mode`` holds each mode's distinct results, the same results recounted
+    from the input, and their validation.  Every input record is credited to
+    one result or none, so what the recounts leave of the input is uncovered.
+    """
+
+    def damage(mode: str) -> DataFrame:
+        distinct, recounted, validation = by_mode[mode]
+        results = distinct.groupBy("test_number").agg(
+            F.count(F.lit(1)).alias("n_results"),
+            F.sum(F.col("copies") - 1).cast("long").alias("n_copies"),
+            F.max(F.col("out_ms") - F.col("min_log_ms")).alias("max_latency"),
         )
-        rep = (
+        replayed = (
             replays.where(F.col("mode") == mode)
             .groupBy("test_number")
             .agg(F.sum(F.col("n_versions") - 1).cast("long").alias("n_replays"))
         )
-        unc = uncov.groupBy("test_number").agg(F.count(F.lit(1)).alias("n_uncovered"))
-        mis = (
-            validation.where(F.col("output_number") != F.col("purchases_number"))
-            .groupBy("test_number")
-            .agg(F.count(F.lit(1)).alias("n_mismatched"))
-        )
-        lt = lat.groupBy("test_number").agg(F.max("end_to_end_latency").alias("max_latency"))
-        return (
-            runs.where(F.col("job") == mode)
-            .select("test_number")
-            .join(res, "test_number", "left")
-            .join(rep, "test_number", "left")
-            .join(unc, "test_number", "left")
-            .join(mis, "test_number", "left")
-            .join(lt, "test_number", "left")
+        credited = recounted.groupBy("test_number").agg(F.sum("recount").alias("n_credited"))
+        wrong = validation.groupBy("test_number").agg(
+            F.count_if(F.col("output_number") != F.col("purchases_number")).alias("n_mismatched")
         )
+        found = runs.where(F.col("job") == mode).select("test_number", F.lit(True).alias("audited"))
+        for part in (results, replayed, credited, wrong):
+            found = found.join(part, "test_number", "left")
+        return found
 
-    by_mode = per_mode(WINDOW_MODE, window_distinct, uncovered_time, window_validation, window_latency).unionByName(
-        per_mode(BATCH_MODE, batch_distinct, uncovered_offset, batch_validation, batch_latency)
-    )
     zero = F.lit(0).cast("long")
+    lines = runs.join(counts.select("test_number", "n_records"), "test_number", "left").join(
+        damage(WINDOW_MODE).unionByName(damage(BATCH_MODE)), "test_number", "left"
+    )
+    uncovered = F.when(F.col("audited"), F.col("n_records") - F.coalesce("n_credited", zero)).alias("n_uncovered")
+    lines = lines.select("*", uncovered)
+    numbers = ["n_records", "n_results", "n_copies", "n_replays", "n_uncovered", "n_mismatched"]
+    return lines.select("test_number", "job", "fault", *[F.coalesce(c, zero).alias(c) for c in numbers], "max_latency")
+
+
+def longest_stall(runs: DataFrame, moments: DataFrame, records: DataFrame) -> DataFrame:
+    """Per run, the longest time without ingestion and the input records logged meanwhile.
+
+    ``moments``: ingestion times (``test_number``, ``at_ms``) of the runs'
+    results.  ``records`` may hold archive repeats.
+    """
+    in_order = Window.partitionBy("test_number").orderBy("at_ms")
+    gaps = moments.distinct().withColumn("next_ms", F.lead("at_ms").over(in_order)).where("next_ms IS NOT NULL")
+    # Of equal gaps the earliest wins: the smallest start, as the largest negative one.
+    longest = F.max(F.struct((F.col("next_ms") - F.col("at_ms")).alias("stall_ms"), (-F.col("at_ms")).alias("before")))
+    stalls = gaps.groupBy("test_number").agg(longest.alias("s")).select(
+        "test_number", (-F.col("s.before")).alias("stall_start"), (F.col("s.stall_ms") - F.col("s.before")).alias("stall_end"), "s.stall_ms"
+    )
+    waiting = (
+        records.join(stalls, "test_number")
+        .where((F.col("log_ms") >= F.col("stall_start")) & (F.col("log_ms") < F.col("stall_end")))
+        .select(*RECORD_ID)
+        .distinct()
+        .groupBy("test_number")
+        .agg(F.count(F.lit(1)).alias("n_waiting"))
+    )
     return (
         runs.select("test_number", "job", "fault")
-        .join(counts.select("test_number", "n_records"), "test_number", "left")
-        .join(by_mode, "test_number", "left")
-        .select(
-            "test_number",
-            "job",
-            "fault",
-            F.coalesce("n_records", zero).alias("n_records"),
-            F.coalesce("n_results", zero).alias("n_results"),
-            F.coalesce("n_copies", zero).alias("n_copies"),
-            F.coalesce("n_replays", zero).alias("n_replays"),
-            F.coalesce("n_uncovered", zero).alias("n_uncovered"),
-            F.coalesce("n_mismatched", zero).alias("n_mismatched"),
-            "max_latency",
-        )
+        .join(stalls, "test_number")
+        .join(waiting, "test_number", "left")
+        .withColumn("n_waiting", F.coalesce("n_waiting", F.lit(0).cast("long")))
     )
 
 
+def throughput_profile(runs: DataFrame, throughput: DataFrame) -> DataFrame:
+    """Per job, fault and second since the start: throughput over all runs that last so long.
+
+    Seconds without a throughput row count as 0 up to a run's last row.
+    """
+    started = runs.select("test_number", "job", "fault", F.unix_seconds("started_at").alias("start_s"))
+    elapsed = F.unix_seconds("timestamp") - F.col("start_s")
+    rows = throughput.join(started, "test_number").withColumn("elapsed_s", elapsed).where("elapsed_s >= 0")
+    rows = rows.select("test_number", "job", "fault", "elapsed_s", "throughput")
+    lengths = rows.groupBy("test_number", "job", "fault").agg(F.max("elapsed_s").alias("last_s"))
+    idle = lengths.select(
+        "test_number", "job", "fault", F.explode(F.sequence(F.lit(0).cast("long"), "last_s")).alias("elapsed_s"), F.lit(0).cast("long").alias("throughput")
+    )
+    series = rows.unionByName(idle).groupBy("test_number", "job", "fault", "elapsed_s").agg(F.sum("throughput").alias("throughput"))
+    return series.groupBy("job", "fault", "elapsed_s").agg(
+        F.count(F.lit(1)).alias("n_runs"),
+        F.count_if(F.col("throughput") == 0).alias("n_idle"),
+        F.avg("throughput").alias("mean_throughput"),
+        F.min("throughput").alias("min_throughput"),
+        F.max("throughput").alias("max_throughput"),
+    )
+
+
+def repaired_windows(totals: DataFrame, reported: DataFrame) -> DataFrame:
+    """The true window totals with how each was reported: ``kept``, ``corrected`` or ``restored``."""
+    key = ["test_number", "product", "window_start"]
+    values = F.struct("total_count", "total_number")
+    said = reported.groupBy(*key).agg(F.collect_set(values).alias("said"))
+    true = totals.alias("t")
+    same = [F.col(f"t.{c}").eqNullSafe(F.col(f"r.{c}")) for c in key]
+    status = F.when(F.col("r.said").isNull(), "restored").when(
+        F.exists("r.said", lambda s: s["total_count"].eqNullSafe(F.col("t.total_count")) & s["total_number"].eqNullSafe(F.col("t.total_number"))),
+        "kept",
+    ).otherwise("corrected")
+    return true.join(said.alias("r"), same, "left").select("t.*", status.alias("status"))
+
+
 def fault_comparison(summary: DataFrame) -> DataFrame:
     """Per mode and fault label: loss, duplication and miscounts over all runs."""
     return (

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import logging
-
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.clocks import epoch_ms, now_ms
+from ..functions.codecs import window_result_json
 from ..operators import aggregate, decode, metrics, reconcile, reports
 from ..operators import audit as audit_ops
-from ..schemas import BATCH_MODE, BATCH_RESULT_FIELDS, WINDOW_MODE, WINDOW_RESULT_FIELDS
+from ..schemas import BATCH_MODE, BATCH_RESULT_FIELDS, PURCHASE_COLUMNS, RECORD_ID, WINDOW_MODE, WINDOW_RESULT_FIELDS
 from ..session import materialize, new_work_dir
 from ..sources.run_tables import read_runs, write_runs
 from ..sources.tables import read_log
@@ -193,27 +195,89 @@ def result_series(spark: SparkSession, folder: str) -> DataFrame:
     return reports.result_series(inputs.window_distinct(spark, folder), inputs.batch_distinct(spark, folder))
 
 
+def _throughput_by_mode(spark: SparkSession, folder: str) -> DataFrame:
+    """Throughput of each run from the results of its own mode."""
+    window_runs = inputs.runs_of_mode(spark, folder, WINDOW_MODE).select("test_number")
+    batch_runs = inputs.runs_of_mode(spark, folder, BATCH_MODE).select("test_number")
+    return throughput_windows(spark, folder).join(window_runs, "test_number", "left_semi").unionByName(
+        throughput_batches(spark, folder).join(batch_runs, "test_number", "left_semi")
+    )
+
+
+def throughput_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Throughput by seconds since the start, the runs of each job and fault laid over one another."""
+    return reports.throughput_profile(inputs.runs(spark, folder), _throughput_by_mode(spark, folder))
+
+
+def longest_stall(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run, the longest time its job took in no input, and how many records waited meanwhile."""
+    moments = None
+    for mode, results in ((WINDOW_MODE, inputs.window_results), (BATCH_MODE, inputs.batch_results)):
+        own = results(spark, folder).join(inputs.runs_of_mode(spark, folder, mode), "test_number", "left_semi")
+        own = own.select("test_number", F.col("min_ingest_ms").alias("at_ms"))
+        moments = own if moments is None else moments.unionByName(own)
+    records = inputs.purchase_log(spark, folder).select(*RECORD_ID, epoch_ms("timestamp").alias("log_ms"))
+    return reports.longest_stall(inputs.runs(spark, folder), moments, records)
+
+
+def repair_window_log(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Rebuild the window job's output log from the input: totals corrected, lost windows restored, repeats gone.
+
+    The repaired log is stored per run under ``out``; repairing a run again
+    replaces its rows.  The old log stays as it is.
+    """
+    out = out or new_work_dir(spark, "repaired-log")
+    runs = inputs.runs_of_mode(spark, folder, WINDOW_MODE)
+    totals = aggregate.window_totals(inputs.purchases(spark, folder, runs=runs))
+    repaired = materialize(reports.repaired_windows(totals, inputs.window_results(spark, folder)))
+    records = repaired.select(
+        "test_number", F.col("product").alias("key"), window_result_json(min_ingest_ms=now_ms(), end_ms=now_ms()).alias("value")
+    )
+    write_runs({"window_output_log": records}, runs, out, ["test_number"])
+    return repaired
+
+
+def recount_by_partition(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Each distinct batch result recounted within its product's own log partitions, and across all.
+
+    Purchases that no result covers that way are written to ``out``.
+    """
+    out = out or new_work_dir(spark, "uncovered-purchases")
+    purchases = materialize(reconcile.with_home(inputs.purchases(spark, folder, distinct=False)))
+    results = materialize(inputs.batch_distinct(spark, folder))
+    home = purchases.where("at_home")
+    uncovered = reconcile.uncovered_by_offset(home, results).unionByName(decode.distinct_records(purchases.where("NOT at_home")))
+    uncovered.select(*PURCHASE_COLUMNS).write.mode("errorifexists").parquet(f"{out}/{uuid.uuid4().hex}")
+    own = reconcile.recount_by_offset(home, results).select(*BATCH_RESULT_FIELDS, "recount", F.lit(0).cast("long").alias("other"))
+    any_ = reconcile.recount_by_offset(purchases, results).select(
+        *BATCH_RESULT_FIELDS, F.lit(0).cast("long").alias("recount"), F.col("recount").alias("other")
+    )
+    return own.unionByName(any_).groupBy(*BATCH_RESULT_FIELDS).agg(
+        F.sum("recount").alias("recount"), F.sum("other").alias("recount_any_partition")
+    )
+
+
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One line per run: volume, copies, replays, uncovered input, mismatches, worst latency.
 
-    The input log is decoded once into narrow columns and checkpointed,
-    because five parts of the summary read it.
+    Each mode's results are recounted once, from the input of that mode's runs only.
     """
-    purchases = materialize(inputs.purchases(spark, folder, distinct=False))
+
+    def purchases(mode: str) -> DataFrame:
+        return inputs.purchases(spark, folder, distinct=False, runs=inputs.runs_of_mode(spark, folder, mode))
+
     wd = materialize(inputs.window_distinct(spark, folder))
     bd = materialize(inputs.batch_distinct(spark, folder))
+    by_time = materialize(reconcile.recount_by_time(purchases(WINDOW_MODE), wd))
+    by_offset = materialize(reconcile.recount_by_offset(purchases(BATCH_MODE), bd))
     return reports.run_summary(
         inputs.runs(spark, folder),
-        aggregate.input_count(purchases),
-        wd,
-        bd,
+        aggregate.input_count(inputs.purchases(spark, folder, distinct=False)),
         reports.replayed_results(wd, bd),
-        reconcile.uncovered_by_time(purchases, wd),
-        reconcile.uncovered_by_offset(purchases, bd),
-        reconcile.validate_windows(reconcile.recount_by_time(purchases, wd)),
-        reconcile.validate_batches(reconcile.recount_by_offset(purchases, bd)),
-        metrics.latency(wd, []),
-        metrics.latency(bd, []),
+        {
+            WINDOW_MODE: (wd, by_time, reconcile.validate_windows(by_time)),
+            BATCH_MODE: (bd, by_offset, reconcile.validate_batches(by_offset)),
+        },
     )
 
 

@@ -4,14 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..functions.clocks import epoch_ms
 from ..operators import aggregate, decode, generate, quality, reports
 from ..sources.tables import LOG_TABLES, read_log, read_table
 from . import inputs
 
+WATERMARK_DELAYS_MS = (0, 1000, 2000, 5000, 10_000, 30_000, 60_000, 300_000, 600_000)
+
 
 def late_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """Records behind their partition's log time by more than the 2-second watermark."""
-    return quality.late_purchases(decode.keyed_records(inputs.purchase_log(spark, folder)))
+    rows = inputs.purchase_log(spark, folder).select("test_number", "partition", "offset", epoch_ms("timestamp").alias("log_ms"))
+    return quality.late_purchases(rows)
+
+
+def watermark_choice(spark: SparkSession, folder: str, delays_ms: tuple[int, ...] = WATERMARK_DELAYS_MS) -> DataFrame:
+    """Per run and candidate watermark delay: records dropped as late and window totals that suffer."""
+    return quality.watermark_choice(inputs.purchases(spark, folder, distinct=False), list(delays_ms))
 
 
 def producer_duplicates(spark: SparkSession, folder: str) -> DataFrame:

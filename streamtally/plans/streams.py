@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +16,12 @@ from ..sources.replay import log_stream, stage_records
 from ..sources.sinks import read_output_log
 from ..streaming import lateness
 from ..streaming.batch_job import start_batch_job
-from ..streaming.window_job import run_window_job, start_window_job
+from ..streaming.window_job import run_window_job
 from . import inputs
 
+# Replays take in everything that is staged and end.
+ALL_NOW = {"availableNow": True}
+
 WINDOW_COLUMNS = [
     "test_number",
     "product",
@@ -56,26 +61,30 @@ def window_totals_job(spark: SparkSession, folder: str) -> DataFrame:
     return _window_sink(spark, f"{work}/sink").select(*WINDOW_COLUMNS, "min_ingest_ms", "end_ms")
 
 
-def stream_window_totals(spark: SparkSession, folder: str, parallel: int = 4) -> DataFrame:
-    """Window mode with each run replayed as its own stream and watermark."""
+def stream_window_totals(spark: SparkSession, folder: str, parallel: int = 4, **windows: str) -> DataFrame:
+    """Window mode with each run replayed as its own stream and watermark, ``parallel`` of them at a time."""
     work = new_work_dir(spark, "window-per-run")
     stage_records(inputs.purchase_log(spark, folder), f"{work}/source")
-    run_ids = sorted(r[0] for r in spark.read.parquet(f"{work}/source").select("run").distinct().collect())
-    for i in range(0, len(run_ids), parallel):
-        queries = [
-            start_window_job(
-                log_stream(spark, f"{work}/source/run={r}"), f"{work}/sink/run={r}", f"{work}/checkpoint/run={r}"
-            )
-            for r in run_ids[i : i + parallel]
-        ]
-        for q in queries:
-            q.awaitTermination()
-            if q.exception():
-                raise q.exception()
+
+    def replay(run: int) -> None:
+        source = log_stream(spark, f"{work}/source/run={run}")
+        run_window_job(spark, source, f"{work}/sink/run={run}", f"{work}/checkpoint/run={run}", **windows)
+
+    run_ids = [r[0] for r in inputs.purchase_log(spark, folder).select("test_number").distinct().collect()]
+    with ThreadPoolExecutor(parallel) as streams:
+        list(streams.map(replay, run_ids))
+    if not run_ids:
+        return decode.decode_window_results(read_output_log(spark, f"{work}/sink")).select(*WINDOW_COLUMNS)
     sink = spark.read.parquet(f"{work}/sink").select(*LOG_SCHEMA.fieldNames())
     return decode.decode_window_results(sink).select(*WINDOW_COLUMNS)
 
 
+def sliding_window_totals(spark: SparkSession, folder: str, size_ms: int = 5000, slide_ms: int = 1000, delay_ms: int = 2000) -> DataFrame:
+    """Purchases and units over the last five seconds, renewed every second, each run as its own stream."""
+    windows = {"size": size_ms, "slide": slide_ms, "delay": delay_ms}
+    return stream_window_totals(spark, folder, **{k: f"{v} milliseconds" for k, v in windows.items()})
+
+
 def _default_window_run(spark: SparkSession, folder: str) -> int:
     row = inputs.runs(spark, folder).where(F.col("job") == WINDOW_MODE).agg(F.min("test_number")).first()
     if row is None or row[0] is None:
@@ -108,7 +117,7 @@ def batch_totals_job(spark: SparkSession, folder: str) -> DataFrame:
     """Batch mode end to end: one micro-batch per 10-second log-time slot."""
     work = new_work_dir(spark, "batch-job")
     stage_records(inputs.purchase_log(spark, folder), f"{work}/source", slot_ms=10000)
-    q = start_batch_job(log_stream(spark, f"{work}/source", max_files_per_trigger=1), f"{work}/sink", f"{work}/checkpoint")
+    q = start_batch_job(log_stream(spark, f"{work}/source", max_files_per_trigger=1), f"{work}/sink", f"{work}/checkpoint", ALL_NOW)
     q.awaitTermination()
     return _batch_sink(spark, f"{work}/sink").select(*BATCH_COLUMNS, "min_ingest_ms", "max_ingest_ms", "end_ms")
 
@@ -121,13 +130,13 @@ def batch_totals_restart(spark: SparkSession, folder: str, stop_after: int | Non
     if stop_after is None:
         n_batches = spark.read.parquet(source).select("slot").distinct().count()
         stop_after = n_batches // 2
-    q = start_batch_job(log_stream(spark, source, max_files_per_trigger=1), sink, checkpoint, fail_in_batch=stop_after)
+    q = start_batch_job(log_stream(spark, source, max_files_per_trigger=1), sink, checkpoint, ALL_NOW, fail_in_batch=stop_after)
     try:
         q.awaitTermination()
     except StreamingQueryException as err:
         # Only the injected stop is expected; any other failure is real.
         if "stopped while writing micro-batch" not in str(err):
             raise
-    q = start_batch_job(log_stream(spark, source, max_files_per_trigger=1), sink, checkpoint)
+    q = start_batch_job(log_stream(spark, source, max_files_per_trigger=1), sink, checkpoint, ALL_NOW)
     q.awaitTermination()
     return _batch_sink(spark, sink).select(*BATCH_COLUMNS)

@@ -21,7 +21,7 @@ def test_batch_totals_per_micro_batch(spark):
     work = new_work_dir(spark, "micro-batches")
     for batch, offsets in enumerate([(0, 1, 2, 3), (4, 5), (6, 7)]):
         log.where(F.col("offset").isin(*offsets)).write.parquet(f"{work}/source/batch={batch}")
-        q = start_batch_job(log_stream(spark, f"{work}/source"), f"{work}/sink", f"{work}/checkpoint")
+        q = start_batch_job(log_stream(spark, f"{work}/source"), f"{work}/sink", f"{work}/checkpoint", {"availableNow": True})
         q.awaitTermination()
     out = decode.decode_batch_results(read_output_log(spark, f"{work}/sink").drop("epoch"))
     epochs = read_output_log(spark, f"{work}/sink").select("test_number", "partition", "offset", "epoch")

@@ -64,3 +64,15 @@ def test_results_do_not_depend_on_partition_count(spark, small, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert one == many
+
+
+@pytest.mark.parametrize("name", ["producer_duplicates", "decode_errors", "late_purchases", "window_totals"])
+def test_no_payload_is_shuffled(spark, small, name):
+    job = {**JOBS, "decode_errors": checks.decode_errors}[name]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = spark._jvm.PythonSQLUtils.explainString(job(spark, small)._jdf.queryExecution(), "formatted")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    exchanged = re.findall(r"\) Exchange\nInput [^\n]*", plan)
+    assert exchanged and not any(re.search(r"\bvalue#", x) for x in exchanged)

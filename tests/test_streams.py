@@ -60,6 +60,21 @@ def test_per_run_streams_use_their_own_watermark(spark, small):
     assert same_rows(streams.stream_window_totals(spark, small), _closed_windows(spark, small, per_run=True))
 
 
+def test_sliding_windows_hold_the_tumbling_ones(spark, small):
+    sliding = streams.sliding_window_totals(spark, small)
+    assert same_rows(sliding.where("window_start % 5000 = 0"), streams.stream_window_totals(spark, small))
+
+
+def test_published_purchases_are_the_drawn_ones(spark, small):
+    log = generation.publish_purchases(spark, small, n=3000, seed=11, rows_per_second=2000)
+    assert log.select("partition", "offset").distinct().count() == log.count() == 3000
+    assert log.select("key", "partition").distinct().count() == log.select("key").distinct().count()
+    sent = log.selectExpr("from_json(value, 'userId bigint, product string, number int, timestamp bigint') AS p", "log_ms")
+    assert sent.where("log_ms < p.timestamp").count() == 0
+    want = generation.generate_purchases(spark, small, n=3000, seed=11).drop("id")
+    assert same_rows(sent.selectExpr("p.userId AS user_id", "p.product", "p.number"), want)
+
+
 def test_window_job_restart_drops_late_rows_once(spark, small):
     out = streams.window_totals_restart(spark, small)
     assert out.groupBy("product", "window_start").count().where(F.col("count") > 1).count() == 0
@@ -163,7 +178,7 @@ def test_a_clean_generated_run_validates_equal(spark, small):
     run_window_job(spark, log_stream(spark, f"{work}/wsrc"), f"{work}/wsink", f"{work}/wck")
     read_output_log(spark, f"{work}/wsink").drop("epoch").write.parquet(f"{folder}/window_output_log.parquet")
     stage_records(log.where("test_number = 2"), f"{work}/bsrc", slot_ms=10000)
-    q = start_batch_job(log_stream(spark, f"{work}/bsrc", max_files_per_trigger=1), f"{work}/bsink", f"{work}/bck")
+    q = start_batch_job(log_stream(spark, f"{work}/bsrc", max_files_per_trigger=1), f"{work}/bsink", f"{work}/bck", {"availableNow": True})
     q.awaitTermination()
     read_output_log(spark, f"{work}/bsink").drop("epoch").write.parquet(f"{folder}/batch_output_log.parquet")
 
