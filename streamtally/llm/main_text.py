@@ -83,6 +83,7 @@ def read_items(page: str) -> list[tuple[str, str, bool, bool]]:
             named = bool(names and NAMED_ASIDE.search(names)) and tag not in ("article", "main", "body")
             inside |= tag in ("article", "main") or "articlebody" in m["more"].lower()
             aside |= tag in ASIDE or named or (tag == "header" and not inside)
+            items[-1] = (*items[-1][:3], aside)  # a menu's own tag is part of it
             stack.append((f"{tag}.{names.lower()}" if named else tag, inside, aside))
     text(len(page))
     return items
@@ -92,8 +93,9 @@ def learn_weights(pages: DataFrame, page: str = "html", limit: int = 2000) -> di
     """Weights of tags and holding elements from labelled pages.
 
     Labelled are those of about ``limit`` pages that mark their article
-    themselves, with an ``article`` or ``main`` element; menus, adverts and the
-    like within it count as outside.  Without such pages the weights are empty
+    themselves, with an ``article`` or ``main`` element.  Menus, adverts and the
+    like don't count: they have fixed weights, and their lists and links say
+    nothing about those of an article.  Without such pages the weights are empty
     and the scan falls back on one point per word and half a point off per block's tag.
     """
     rows = pages.select(F.col(page).alias("text")).where(F.lower("text").rlike("<(article|main)[ >]"))
@@ -106,7 +108,8 @@ def learn_weights(pages: DataFrame, page: str = "html", limit: int = 2000) -> di
             for part in slices(batch, 0):
                 for one in part.column(0).to_pylist():
                     for kind, text, main, aside in read_items(one):
-                        (inside if main and not aside else outside)[kind] += len(text.split()) if text else 1
+                        if not aside:
+                            (inside if main else outside)[kind] += len(text.split()) if text else 1
         kinds = sorted(inside.keys() | outside.keys())
         values = [pa.array(kinds, pa.string()), *(pa.array([c[k] for k in kinds], pa.int64()) for c in (inside, outside))]
         yield pa.RecordBatch.from_arrays(values, names=["kind", "inside", "outside"])
@@ -128,7 +131,8 @@ def extract(page: str, weights: dict[str, float]) -> str:
             weight = -WORD if aside else weights.get(kind, WORD)
             total += weight * len(text.split())
         else:
-            total += weights.get(kind, 0.0 if kind.lstrip("</") in INLINE else BLOCK_TAG)
+            plain = 0.0 if kind.lstrip("</") in INLINE else BLOCK_TAG
+            total += plain if aside else weights.get(kind, plain)
         if total <= 0:
             total, begin = 0.0, i + 1
         elif total > best:

@@ -20,3 +20,16 @@ def test_articles_are_found_with_and_without_learned_weights(spark):
         assert [rows[i]["text"] for i in range(6)] == [WANT, WANT, "", "", "", "Just a few plain words"]
         assert all(r["n_chars"] == len(r["text"]) for r in rows.values())
     assert main_text.learn_weights(pages.where("false")) == {}
+
+
+def test_lists_in_an_article_are_kept_though_menus_are_lists(spark):
+    items = [f"Point {i} of the list has eight words" for i in range(10)]
+    listed = "<ul>" + "".join(f"<li>{x}</li>" for x in items) + "</ul>"
+    first, last = "A short introduction to the list", "And a short ending " * 3
+    bodies = [([first, *items, last.strip()], f"<p>{first}</p>{listed}<p>{last}</p>"), ([first, *items], f"<p>{first}</p>{listed}")]
+    plain = page("<article>" + "<p>An article of words without any list</p>" * 5 + "</article>")
+    weights = main_text.learn_weights(spark.createDataFrame([(f"{plain}<!-- {i} -->",) for i in range(50)], "html string"))
+    assert not {"ul", "<ul", "<li", "<div"} & weights.keys()
+    for lines, body in bodies:
+        for html in (page(f"<article>{body}</article>"), page(f"<div class='content'>{body}</div>")):
+            assert main_text.extract(html, weights) == "\n".join(lines)
