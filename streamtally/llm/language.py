@@ -15,7 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +24,7 @@ from .texts import mixed, slices, with_results
 
 DIMENSIONS = 512
 UNKNOWN = "und"
+FLOOR_SHARE, FLOOR_TEXTS, FLOOR_MARGIN = 0.05, 40, 0.8
 DENSE_CODES = 1 << 22
 
 
@@ -135,3 +136,35 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text",
         return [pa.array(names, pa.string()), pa.array(scores, pa.float64())]
 
     return with_results(docs, text, [("lang_pred", T.StringType()), ("score", T.DoubleType())], compute, keep)
+
+
+def _length_band() -> Column:
+    """The number of binary digits of the count of letters."""
+    return F.length(F.bin(F.length(F.regexp_replace("text", r"\P{L}+", ""))))
+
+
+def learn_floors(docs: DataFrame, model: LanguageModel, per_language: int = 2000) -> DataFrame:
+    """The cosine that a text of each language (``lang_pred``) and length (``band``) has at least.
+
+    Longer texts come closer to their language's prototype, so each doubling of
+    the letters has its own floor: clearly below what all but one in twenty
+    labelled texts reach.  A length with few labelled texts takes the floor of
+    the next shorter one, and has none (0) without such a length.
+    """
+    sample = bounded_sample(docs.select("doc_id", "text", "lang"), "lang", per_language)
+    scored = identify_language(sample, model).where("lang = lang_pred").withColumn("band", _length_band())
+    reached = scored.groupBy("lang_pred", "band").agg(F.percentile_approx("score", FLOOR_SHARE, 10000), F.count("*")).collect()
+    known = {(name, band): FLOOR_MARGIN * score for name, band, score, n in reached if n >= FLOOR_TEXTS}
+    rows = []
+    for name in model.languages:
+        floor = 0.0
+        for band in range(1, 33):
+            floor = known.get((name, band), floor)
+            rows.append((name, band, floor))
+    return docs.sparkSession.createDataFrame(rows, "lang_pred string, band int, floor double")
+
+
+def in_known_language(found: DataFrame, floors: DataFrame) -> DataFrame:
+    """The rows of ``identify_language`` whose text fits the language it was given."""
+    near = found.withColumn("band", _length_band()).join(F.broadcast(floors), ["lang_pred", "band"])
+    return near.where("score >= floor").select(found.columns)
