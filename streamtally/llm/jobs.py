@@ -82,7 +82,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document is of good quality; one fold in three is held out from learning."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     known = labels.where(~fold(F.col("doc_id"), 3).isin(-1, 1))
-    model = quality.learn_quality(labelled_texts(docs, known, "quality", per_label=3000))
+    model = quality.learn_quality(labelled_texts(docs, known, "quality", per_label=3000), docs)
     found = quality.score_quality(docs, model, keep=["doc_id"])
     return found.select("doc_id", (fold(F.col("doc_id"), 3) == 1).alias("held_out"), "score", "predicted")
 

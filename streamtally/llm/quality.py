@@ -1,8 +1,8 @@
 """Text quality from random-indexing word vectors and a small calibrated network.
 
 Every word has a random index vector of signs.  A frequent word's vector is
-the sum of the index vectors found around it in a sample of texts, so words
-used alike point alike; rare words share one vector.  A text is described by
+the sum of the index vectors found around it in all texts, labelled or not, so
+words used alike point alike; rare words share one vector.  A text is described by
 the mean vector of its words, their number, and how often its words and word
 pairs repeat.  A network
 with one hidden layer turns that into a probability, which is calibrated by a
@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from .texts import mixed, slices, tokens, with_results
 
 DIMENSIONS = 64
-VOCABULARY = 2000
+VOCABULARY = 20_000
 PAIR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -66,10 +66,9 @@ class WordVectors:
     def describe(self, column: pa.Array) -> np.ndarray:
         """The features of every text."""
         found, at = tokens(column)
-        count, size = np.diff(at), len(self.vectors)
+        count = np.diff(at)
         text = np.repeat(np.arange(len(count)), count)
-        times = np.bincount(text * size + self.rows(found), minlength=len(count) * size).reshape(len(count), size)
-        pooled = times.astype(np.float32) @ self.vectors / np.maximum(count, 1)[:, None]
+        pooled = _sums(self.vectors[self.rows(found)], at) / np.maximum(count, 1)[:, None]
         pairs = mixed(found[:-1] * PAIR + found[1:])
         more = [_repetition(found, text, count), _repetition(pairs, text[:-1], count), np.log1p(count)]
         return np.column_stack([pooled, *more]).astype(np.float32)
@@ -119,7 +118,10 @@ def fit_temperature(value: np.ndarray, y: np.ndarray) -> float:
 
 
 def learn_word_vectors(texts: DataFrame, vocabulary: int = VOCABULARY) -> WordVectors:
-    """Vectors of the ``vocabulary`` most frequent words of a bounded sample (column ``text``)."""
+    """Vectors of the ``vocabulary`` most frequent words of all ``texts`` (column ``text``).
+
+    Each task sums what it reads; only the words' totals reach the driver.
+    """
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -134,7 +136,7 @@ def learn_word_vectors(texts: DataFrame, vocabulary: int = VOCABULARY) -> WordVe
     known = WordVectors(words, np.zeros((len(words) + 1, DIMENSIONS), np.float32))
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((len(words) + 1, DIMENSIONS))
+        total = np.zeros((len(words) + 1, DIMENSIONS), np.int64)
         for batch in batches:
             for part in slices(batch, 0):
                 found, at = tokens(part.column(0).fill_null(""))
@@ -145,23 +147,28 @@ def learn_word_vectors(texts: DataFrame, vocabulary: int = VOCABULARY) -> WordVe
                     same = (text[step:] == text[:-step])[:, None]
                     around[step:] += index[:-step] * same
                     around[:-step] += index[step:] * same
-                total += _sums(around[order], np.searchsorted(row[order], np.arange(len(words) + 2)))
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], names=["total"])
+                seen, first = np.unique(row[order], return_index=True)
+                total[seen] += _sums(around[order], np.append(first, len(row))).astype(np.int64)
+        seen = np.flatnonzero(total.any(1))
+        yield pa.RecordBatch.from_arrays([pa.array(seen), *(pa.array(x) for x in total[seen].T)], names=["row", *sums])
 
+    sums = [f"v{i}" for i in range(DIMENSIONS)]
+    parts = texts.mapInArrow(contexts, ", ".join(f"{c} long" for c in ["row", *sums]))
     total = np.zeros((len(words) + 1, DIMENSIONS))
-    for (part,) in texts.mapInArrow(contexts, "total binary").toLocalIterator():
-        total += np.frombuffer(bytes(part)).reshape(total.shape)
+    for row, *values in parts.groupBy("row").agg(*(F.sum(c) for c in sums)).collect():
+        total[row] = values
     length = np.linalg.norm(total, axis=1, keepdims=True)
     return WordVectors(words, (total / np.maximum(length, 1e-9)).astype(np.float32))
 
 
-def learn_quality(sample: DataFrame) -> QualityModel:
+def learn_quality(sample: DataFrame, texts: DataFrame | None = None) -> QualityModel:
     """Learn from a bounded sample with ``doc_id``, ``text`` and ``label`` (1 good, 0 poor).
 
+    The word vectors come from all ``texts``, which need no labels; by default from the sample.
     Every fourth text is kept for the temperature.  Without labelled texts
     every score is 0.5; null texts count as empty.
     """
-    vectors = learn_word_vectors(sample)
+    vectors = learn_word_vectors(sample if texts is None else texts)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -25,6 +25,17 @@ def test_quality_of_held_out_documents(spark, folder):
     assert found.agg(F.avg((F.col("quality") == F.col("predicted")).cast("int"))).first()[0] > 0.95
 
 
+def test_words_of_unlabelled_texts_have_vectors(spark, monkeypatch):
+    seen = []
+    learn = quality.learn_word_vectors
+    monkeypatch.setattr(quality, "learn_word_vectors", lambda texts: seen.append(learn(texts)) or seen[-1])
+    rows = [(i, f"left{i} common right{i}", i % 2 if i < 4 else None) for i in range(3000)]  # made up: few have a label
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    monkeypatch.setattr(jobs, "read_table", lambda *_: docs)
+    jobs.document_quality(spark, "")
+    assert len(seen[0].words) == 6001 and len({v.tobytes() for v in seen[0].vectors}) > 5900
+
+
 def test_toxicity_of_held_out_documents(spark, folder):
     found = jobs.document_toxicity(spark, folder).join(read_table(spark, folder, "labels"), "doc_id").where("held_out")
     assert found.agg(F.avg((F.col("toxic") == F.col("predicted")).cast("int"))).first()[0] > 0.93
