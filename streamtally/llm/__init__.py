@@ -14,6 +14,9 @@ has to meet (counts, copies, links) meets through Spark's shuffles.
 * ``main_text``        the best-scoring run of words and tags of a web page
 * ``vector_links``     near-duplicate vectors by p-stable hashing
 * ``shingle_links``    near-duplicate texts by word shingles
+* ``hard_negatives``   close vectors of other labels, through zone maps over ordered blocks
+* ``url_filter``       url rules, and character models where none fits
+* ``filter_audit``     what each filter removes in every order
 * ``jobs``             ready-made jobs ``f(spark, folder)`` over a folder of tables
 
 Shared helpers: ``texts`` (Arrow text batches), ``components`` (connected

@@ -8,10 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import bpe, language, main_text, packing, quality, rules, shingle_links, token_counts, toxicity, vector_links
+from . import bpe, filter_audit, hard_negatives, language, main_text, packing, quality, rules, shingle_links, token_counts, toxicity, url_filter, vector_links
 from .sampling import bounded_sample, fold, labelled_texts
 
 TOKEN_LIMIT = 4096
+URL_RULES = [
+    url_filter.Rule("allow", "org"),
+    url_filter.Rule("block", "example.org", "/es/"),
+    url_filter.Rule("block", "example.org", "/en/1"),
+    url_filter.Rule("allow", "com", "/fr/"),
+    url_filter.Rule("block", "com", "/de/"),
+]
 
 
 def _tokenizer(name: str) -> str:
@@ -102,3 +109,22 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of vectors with a cosine of 0.95 or more; one of each is kept."""
     linked = vector_links.link_vectors(read_table(spark, folder, "embeddings"))
     return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def hard_negative_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector, with one label in seven moved on by one as label noise."""
+    vectors = read_table(spark, folder, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(vectors.withColumn("label", label), F.col("vec_id") % 50 == 0)
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each web page's url is allowed, by rules or by character models taught by them."""
+    judged = url_filter.judge_urls(read_table(spark, folder, "pages"), URL_RULES, keep=["page_id"])
+    return judged.select("page_id", "host", "path", "rule", "verdict", "score")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes in every order, per language."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    return filter_audit.audit_filters(filter_audit.failure_counts(docs, labels))
