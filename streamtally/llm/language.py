@@ -26,6 +26,8 @@ DIMENSIONS = 512
 UNKNOWN = "und"
 FLOOR_SHARE, FLOOR_TEXTS, FLOOR_MARGIN = 0.05, 40, 0.8
 DENSE_CODES = 1 << 22
+# Texts and distinct n-grams that are counted in one table, which bounds its memory.
+TEXTS_AT_ONCE, GRAMS_AT_ONCE = 256, 8192
 
 
 @lru_cache(maxsize=1)
@@ -57,6 +59,14 @@ def _numbered(values: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def profiles(texts: list[str]) -> np.ndarray:
     """One profile of unit length per text; zeros for a text without letters."""
+    parts = [_profile_sums(texts[i : i + TEXTS_AT_ONCE]) for i in range(0, len(texts), TEXTS_AT_ONCE)]
+    out = np.concatenate([np.zeros((0, DIMENSIONS), np.float32), *parts])
+    norm = np.linalg.norm(out, axis=1, keepdims=True)
+    return np.divide(out, norm, out=np.zeros_like(out), where=norm > 0)
+
+
+def _profile_sums(texts: list[str]) -> np.ndarray:
+    """The sum of the n-gram vectors of each of a few texts."""
     points = np.frombuffer("\n".join(["", *texts, ""]).encode("utf-32-le"), np.uint32)
     borders = np.cumsum([1, *(len(t) + 1 for t in texts)])
     symbols = _lower_letters()[points]
@@ -67,17 +77,20 @@ def profiles(texts: list[str]) -> np.ndarray:
     alphabet, codes = _numbered(symbols[place].astype(np.int64), 0x110000)
     inner = np.flatnonzero(symbols[place][1:-1] != 0)
     out = np.zeros((len(texts), DIMENSIONS), np.float32)
-    if not len(inner):
-        return out
     size = len(alphabet)
     grams, which = _numbered((codes[inner] * size + codes[inner + 1]) * size + codes[inner + 2], size**3)
     doc = np.searchsorted(borders, place[inner + 1], "right") - 1
+    if len(grams) > GRAMS_AT_ONCE:
+        order = np.argsort(which, kind="stable")
+        doc, which = doc[order], which[order]
     signs = _sign_vectors(alphabet)
-    bound = np.roll(signs, 2, 1)[grams // size**2] * np.roll(signs, 1, 1)[grams // size % size] * signs[grams % size]
-    counts = np.bincount(doc * len(grams) + which, minlength=len(texts) * len(grams))
-    out = counts.reshape(len(texts), len(grams)).astype(np.float32) @ bound.astype(np.float32)
-    norm = np.linalg.norm(out, axis=1, keepdims=True)
-    return np.divide(out, norm, out=np.zeros_like(out), where=norm > 0)
+    for first in range(0, len(grams), GRAMS_AT_ONCE):
+        some = grams[first : first + GRAMS_AT_ONCE]
+        mine = slice(*np.searchsorted(which, [first, first + len(some)])) if len(grams) > GRAMS_AT_ONCE else slice(None)
+        counts = np.bincount(doc[mine] * len(some) + which[mine] - first, minlength=len(texts) * len(some))
+        bound = np.roll(signs, 2, 1)[some // size**2] * np.roll(signs, 1, 1)[some // size % size] * signs[some % size]
+        out += counts.reshape(len(texts), len(some)).astype(np.float32) @ bound.astype(np.float32)
+    return out
 
 
 @dataclass(frozen=True)

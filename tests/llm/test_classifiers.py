@@ -1,6 +1,8 @@
 """Language, rules, quality and toxicity: held-out accuracy, and defined results for odd rows."""
 
+import random
 import re
+import tracemalloc
 from collections import Counter
 
 import pytest
@@ -79,6 +81,19 @@ def test_odd_documents_have_scores(odd_docs, no_docs):
         assert apply(no_docs, model).count() == 0
 
 
+def test_many_short_texts_take_little_memory():
+    """Made-up texts of many different letters, where a table of all texts and n-grams would be large."""
+    letters = random.Random(3)
+    texts = ["".join(chr(letters.randrange(0x4E00, 0x9000)) for _ in range(90)) for _ in range(10_000)]
+    language.profiles(texts[:1])
+    tracemalloc.start()
+    found = language.profiles(texts)
+    assert tracemalloc.get_traced_memory()[1] < 150e6
+    tracemalloc.stop()
+    for first in range(0, 2000, 500):
+        assert abs(found[first : first + 100] - language.profiles(texts[first : first + 100])).max() == 0
+
+
 def test_nothing_to_learn_from(odd_docs):
     none = odd_docs.where("false").selectExpr("doc_id", "text", "1 AS label", "'en' AS lang")
     assert {r["lang_pred"] for r in language.identify_language(odd_docs, language.learn_languages(none)).collect()} == {"und"}
