@@ -20,25 +20,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import materialize
 from .texts import mixed, slices, tokens, with_results
 
 DIMENSIONS = 64
 VOCABULARY = 20_000
+TEXTS_AT_ONCE = 256
+WORDS_AT_ONCE = 16_000  # with four neighbours each, sums stay below 2^16
 PAIR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _index_vectors(words: np.ndarray) -> np.ndarray:
-    bits = np.unpackbits(mixed(words).view(np.uint8).reshape(-1, 8), axis=1)
-    return bits.astype(np.float32) * 2 - 1
+def _pooled(vectors: np.ndarray, rows: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The sum of the vectors of each text's words, from counts of each word in a few texts at a time."""
+    out = np.zeros((len(at) - 1, vectors.shape[1]), np.float32)
+    for first in range(0, len(out), TEXTS_AT_ONCE):
+        ends = at[first : first + TEXTS_AT_ONCE + 1]
+        mine, texts = rows[ends[0] : ends[-1]], len(ends) - 1
+        seen = np.flatnonzero(np.bincount(mine, minlength=1))
+        place = np.zeros(len(vectors), np.int64)
+        place[seen] = np.arange(len(seen))
+        cells = np.repeat(np.arange(texts), np.diff(ends)) * len(seen) + place[mine]
+        counts = np.bincount(cells, minlength=texts * len(seen)).reshape(texts, len(seen))
+        out[first : first + texts] = counts.astype(np.float32) @ vectors[seen]
+    return out
 
 
-def _sums(values: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Sum of the rows of each text; zeros for a text without words."""
-    out = np.zeros((len(at) - 1, values.shape[1]), np.float32)
-    some = np.flatnonzero(at[1:] > at[:-1])
-    if len(some):
-        out[some] = np.add.reduceat(values, at[some], axis=0)
-    return out
+def _add_contexts(total: np.ndarray, words: np.ndarray, rows: np.ndarray, text: np.ndarray) -> None:
+    """Add to each row of ``total`` the index vectors of the words up to two places from its words."""
+    for lo in range(0, len(words), WORDS_AT_ONCE):
+        hi = min(lo + WORDS_AT_ONCE, len(words))
+        a, b = max(lo - 2, 0), min(hi + 2, len(words))
+        # Signs are kept as bits and their sums in 16 bits each, so that four are added at once.
+        bits = np.unpackbits(mixed(words[a:b]).view(np.uint8).reshape(-1, 8), axis=1)
+        ones, near = np.zeros(bits.shape, np.uint16), np.zeros(b - a, np.int64)
+        for step in (1, 2):
+            same = text[a + step : b] == text[a : b - step]
+            ones[step:] += bits[:-step] * same[:, None]
+            ones[:-step] += bits[step:] * same[:, None]
+            near[step:] += same
+            near[:-step] += same
+        order = np.argsort(rows[lo:hi], kind="stable")
+        seen, first = np.unique(rows[lo:hi][order], return_index=True)
+        order += lo - a
+        sums = np.add.reduceat(ones[order].view(np.uint64), first, axis=0).view(np.uint16)
+        total[seen] += 2 * sums.astype(np.int64) - np.add.reduceat(near[order], first)[:, None]
 
 
 def _repetition(values: np.ndarray, text: np.ndarray, count: np.ndarray) -> np.ndarray:
@@ -68,7 +93,7 @@ class WordVectors:
         found, at = tokens(column)
         count = np.diff(at)
         text = np.repeat(np.arange(len(count)), count)
-        pooled = _sums(self.vectors[self.rows(found)], at) / np.maximum(count, 1)[:, None]
+        pooled = _pooled(self.vectors, self.rows(found), at) / np.maximum(count, 1)[:, None]
         pairs = mixed(found[:-1] * PAIR + found[1:])
         more = [_repetition(found, text, count), _repetition(pairs, text[:-1], count), np.log1p(count)]
         return np.column_stack([pooled, *more]).astype(np.float32)
@@ -117,8 +142,20 @@ def fit_temperature(value: np.ndarray, y: np.ndarray) -> float:
     return float(min(choices, key=lambda t: np.logaddexp(0, np.where(y == 1, -value, value) / t).mean()))
 
 
+def _least_count(frequent: DataFrame, most: int) -> float:
+    """The count from which on there are at most ``most`` words, in steps of a sixteenth of a doubling."""
+    steps = frequent.groupBy(F.floor(F.log2("n") * 16)).agg(F.min("n").alias("least"), F.count("*").alias("words")).collect()
+    reached = float("inf")
+    for step in sorted(steps, key=lambda r: -r["least"]):
+        most -= step["words"]
+        if most < 0:
+            break
+        reached = step["least"]
+    return reached
+
+
 def learn_word_vectors(texts: DataFrame, vocabulary: int = VOCABULARY) -> WordVectors:
-    """Vectors of the ``vocabulary`` most frequent words of all ``texts`` (column ``text``).
+    """Vectors of the most frequent words, up to ``vocabulary``, of all ``texts`` (column ``text``).
 
     Each task sums what it reads; only the words' totals reach the driver.
     """
@@ -130,8 +167,8 @@ def learn_word_vectors(texts: DataFrame, vocabulary: int = VOCABULARY) -> WordVe
                 yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], names=["word", "n"])
 
     texts = texts.select("text")
-    frequent = texts.mapInArrow(counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = frequent.orderBy(F.desc("n"), "word").limit(vocabulary).collect()
+    frequent = materialize(texts.mapInArrow(counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    top = frequent.where(F.col("n") >= _least_count(frequent, vocabulary)).collect()
     words = np.sort(np.array([r["word"] for r in top], np.int64).view(np.uint64))
     known = WordVectors(words, np.zeros((len(words) + 1, DIMENSIONS), np.float32))
 
@@ -140,15 +177,7 @@ def learn_word_vectors(texts: DataFrame, vocabulary: int = VOCABULARY) -> WordVe
         for batch in batches:
             for part in slices(batch, 0):
                 found, at = tokens(part.column(0).fill_null(""))
-                text, row, index = np.repeat(np.arange(len(at) - 1), np.diff(at)), known.rows(found), _index_vectors(found)
-                order = np.argsort(row, kind="stable")
-                around = np.zeros_like(index)
-                for step in (1, 2):
-                    same = (text[step:] == text[:-step])[:, None]
-                    around[step:] += index[:-step] * same
-                    around[:-step] += index[step:] * same
-                seen, first = np.unique(row[order], return_index=True)
-                total[seen] += _sums(around[order], np.append(first, len(row))).astype(np.int64)
+                _add_contexts(total, found, known.rows(found), np.repeat(np.arange(len(at) - 1), np.diff(at)))
         seen = np.flatnonzero(total.any(1))
         yield pa.RecordBatch.from_arrays([pa.array(seen), *(pa.array(x) for x in total[seen].T)], names=["row", *sums])
 
