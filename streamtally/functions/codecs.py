@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..schemas import BATCH_RESULT_JSON, PURCHASE_JSON, WINDOW_RESULT_JSON
 from .clocks import col_, iso_to_ms, ms_to_iso_utc
@@ -18,15 +19,29 @@ def utf8(c) -> Column:
     return col_(c).cast("string")
 
 
+def parse_object(value, schema: T.StructType) -> Column:
+    """JSON text -> struct; null unless the whole text is one object.
+
+    A parser stops at the end of the first value, whatever follows.  As the
+    only element of an array the text can't have anything after the object,
+    unless it closes the array itself; only texts with such a bracket are
+    parsed once more, as an object's field.
+    """
+    text = col_(value)
+    options = {**_PERMISSIVE, "allowSingleQuotes": "false"}
+    field = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), T.StructType([T.StructField("v", schema)]), options)
+    closed = F.when(~F.contains(text, F.lit("]")) | field["v"].isNotNull(), text)
+    elements = F.from_json(F.concat(F.lit("["), closed, F.lit("]")), T.ArrayType(schema), options)
+    # Place 0 of a single element, a place beyond the end of several; a condition would parse twice.
+    return F.get(elements, F.size(elements) * (F.size(elements) - 1))
+
+
 def parse_purchase(value) -> Column:
     """Purchase JSON text -> struct(userId, product, number, timestamp).
 
-    ``product`` stays a variant, to be read with ``json_text``.  Text after
-    the object makes the payload unreadable, as single quotes do.
+    ``product`` stays a variant, to be read with ``json_text``.
     """
-    text = col_(value)
-    whole = F.when(F.rtrim(text, F.lit(" \t\r\n")).endswith("}"), text)
-    return F.from_json(whole, PURCHASE_JSON, {**_PERMISSIVE, "allowSingleQuotes": "false"})
+    return parse_object(value, PURCHASE_JSON)
 
 
 def json_text(value) -> Column:
@@ -36,11 +51,11 @@ def json_text(value) -> Column:
 
 
 def parse_window_result(value) -> Column:
-    return F.from_json(col_(value), WINDOW_RESULT_JSON, _PERMISSIVE)
+    return parse_object(value, WINDOW_RESULT_JSON)
 
 
 def parse_batch_result(value) -> Column:
-    return F.from_json(col_(value), BATCH_RESULT_JSON, _PERMISSIVE)
+    return parse_object(value, BATCH_RESULT_JSON)
 
 
 def purchase_json(user_id, product, number, created_ms) -> Column:

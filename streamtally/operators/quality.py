@@ -181,13 +181,12 @@ def decode_errors(log: DataFrame) -> DataFrame:
     """Per run, unreadable or incomplete payloads by the first thing wrong with them."""
     # The reason is found before repeats are dropped, so no payload is shuffled.
     checked = log.select(*RECORD_ID, utf8("value").alias("v"), parse_purchase(utf8("value")).alias("j"))
-    checked = checked.select(*RECORD_ID, "v", "j.userId", json_text("j.product").alias("product"), "j.number")
-    unread = F.coalesce(F.col("product"), F.col("number").cast("string"), F.col("userId").cast("string")).isNull()
-    whole = F.rtrim("v", F.lit(" \t\r\n")).endswith("}") & F.schema_of_variant(F.try_parse_json("v")).startswith("OBJECT")
+    no_object = F.col("j").isNull().alias("no_object")
+    checked = checked.select(*RECORD_ID, "v", no_object, "j.userId", json_text("j.product").alias("product"), "j.number")
     reason = (
         F.when(F.col("v").isNull(), "null_value")
         .when(F.length("v") == 0, "empty")
-        .when(unread & ~F.coalesce(whole, F.lit(False)), "not_json")
+        .when(F.col("no_object"), "not_json")
         .when(F.col("product").isNull(), "no_product")
         .when(F.col("number").isNull(), "no_number")
         .when(F.col("userId").isNull(), "no_user")
