@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.clocks import floor_div, second_timestamp, trunc_div
@@ -47,6 +47,29 @@ def throughput(rated: DataFrame) -> DataFrame:
     )
 
 
+def throughput_stretches(rated: DataFrame) -> DataFrame:
+    """The throughput of each run as stretches of seconds in which it stays the same.
+
+    A sweep over the seconds at which results begin and end to be active, so a
+    result costs two rows however long it lasts.  Each second from
+    ``from_second`` to before ``to_second`` has the ``throughput`` that
+    ``throughput`` gives it; seconds without an active result are left out.
+    """
+    lo, hi = floor_div("min_ingest_ms", 1000), floor_div("end_ms", 1000)
+    ends = F.array(
+        F.struct(lo.alias("second"), F.col("rate").alias("change"), F.lit(1).alias("active")),
+        F.struct(hi.alias("second"), (-F.col("rate")).alias("change"), F.lit(-1).alias("active")),
+    )
+    turns = rated.where(hi > lo).select("test_number", F.inline(ends)).groupBy("test_number", "second")
+    turns = turns.agg(F.sum("change").alias("change"), F.sum("active").alias("active"))
+    so_far = Window.partitionBy("test_number").orderBy("second")
+    levels = turns.select("test_number", "second", F.sum("change").over(so_far).alias("throughput"), (F.sum("active").over(so_far) > 0).alias("busy"))
+    before = [F.lag(c).over(so_far) for c in ("throughput", "busy")]
+    changed = levels.withColumn("same", F.col("throughput").eqNullSafe(before[0]) & F.col("busy").eqNullSafe(before[1])).where("NOT same")
+    stretches = changed.withColumn("to_second", F.lead("second").over(so_far)).where("busy")
+    return stretches.select("test_number", F.col("second").alias("from_second"), "to_second", F.col("throughput").cast("long").alias("throughput"))
+
+
 def latency(results: DataFrame, carry: list[str]) -> DataFrame:
     """End-to-end (oldest event to output) and processing latency per result."""
     return results.select(
@@ -91,3 +114,22 @@ def delay_stats(results: DataFrame, delay: F.Column) -> DataFrame:
             F.avg("d").alias("avg_delay"),
         )
     )
+
+
+QUANTILES = (0.5, 0.95, 0.99)
+SKETCH_SIZE = 2000  # a rank is off by about 0.2 % at most
+
+
+def summarise_latencies(latencies: DataFrame) -> DataFrame:
+    """Per run, the number of latencies and a KLL sketch of them, whose size stays bounded."""
+    known = latencies.where(F.col("end_to_end_latency").isNotNull())
+    sketch = F.kll_sketch_agg_bigint("end_to_end_latency", F.lit(SKETCH_SIZE))
+    return known.groupBy("test_number").agg(F.count("*").alias("n"), sketch.alias("sketch"))
+
+
+def latency_by_fault(summaries: DataFrame, runs: DataFrame) -> DataFrame:
+    """Median and high latencies of all runs of each job and fault, from their summaries alone."""
+    merged = label_run(summaries, runs).groupBy("job", "fault")
+    merged = merged.agg(F.count("*").alias("n_runs"), F.sum("n").alias("n"), F.kll_merge_agg_bigint("sketch").alias("sketch"))
+    found = [F.kll_sketch_get_quantile_bigint("sketch", F.lit(q)).alias(f"p{round(100 * q)}") for q in QUANTILES]
+    return merged.select("job", "fault", "n_runs", "n", *found)

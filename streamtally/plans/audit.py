@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..functions.clocks import epoch_ms, now_ms
 from ..functions.codecs import window_result_json
-from ..operators import aggregate, decode, metrics, reconcile, reports
+from ..operators import aggregate, decode, metrics, onset, reconcile, reports
 from ..operators import audit as audit_ops
 from ..schemas import BATCH_MODE, BATCH_RESULT_FIELDS, PURCHASE_COLUMNS, RECORD_ID, WINDOW_MODE, WINDOW_RESULT_FIELDS
 from ..session import materialize, new_work_dir
@@ -122,6 +122,45 @@ def latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.latency_quantiles(_all_latencies(spark, folder))
 
 
+def latency_by_fault(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Typical and high latencies under each fault, merged from one stored summary per run."""
+    out = out or new_work_dir(spark, "latency-summaries")
+    latencies = []
+    for mode, found in ((WINDOW_MODE, latency_windows(spark, folder)), (BATCH_MODE, latency_batches(spark, folder))):
+        latencies.append(_runs_of(spark, folder, mode, found).select("test_number", "end_to_end_latency"))
+    summaries = materialize(metrics.summarise_latencies(latencies[0].unionByName(latencies[1])))
+    write_runs({"latency_summaries": summaries}, summaries, out, ["test_number"])
+    return stored_latency_by_fault(spark, folder, out)
+
+
+def stored_latency_by_fault(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """The same from summaries stored before, without reading any log."""
+    summaries = read_runs(spark, out, "latency_summaries", "test_number bigint, n bigint, sketch binary")
+    return metrics.latency_by_fault(summaries, inputs.runs(spark, folder))
+
+
+def throughput_stretches(spark: SparkSession, folder: str) -> DataFrame:
+    """Each run's throughput as stretches of seconds in which it doesn't change."""
+    window = metrics.with_rate_floor(inputs.window_distinct(spark, folder))
+    batch = metrics.with_rate_rounded(inputs.batch_distinct(spark, folder))
+    columns = ["test_number", "rate", "min_ingest_ms", "end_ms"]
+    return metrics.throughput_stretches(window.select(*columns).unionByName(batch.select(*columns)))
+
+
+def fault_onset(spark: SparkSession, folder: str) -> DataFrame:
+    """When a fault struck each run and when it was over, by what the job took in."""
+    found = []
+    for mode, results in ((WINDOW_MODE, inputs.window_distinct(spark, folder)), (BATCH_MODE, inputs.batch_distinct(spark, folder))):
+        once = _runs_of(spark, folder, mode, results).drop("out_ms").distinct()
+        found.append(once.select("test_number", "total_count", "min_ingest_ms"))
+    return onset.fault_onset(found[0].unionByName(found[1]), inputs.runs(spark, folder))
+
+
+def _runs_of(spark: SparkSession, folder: str, mode: str, rows: DataFrame) -> DataFrame:
+    """The rows of runs whose job is ``mode``."""
+    return rows.join(inputs.runs_of_mode(spark, folder, mode).select("test_number"), "test_number", "left_semi")
+
+
 def _all_results(spark: SparkSession, folder: str) -> DataFrame:
     cols = ["test_number", "min_log_ms", "min_ingest_ms", "end_ms", "out_ms"]
     return inputs.window_distinct(spark, folder).select(*cols).unionByName(inputs.batch_distinct(spark, folder).select(*cols))

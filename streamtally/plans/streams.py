@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.clocks import floor_div
-from ..operators import decode
-from ..schemas import LOG_SCHEMA, WINDOW_MODE
-from ..session import new_work_dir
+from ..operators import aggregate, decode, reconcile
+from ..schemas import BATCH_MODE, LOG_SCHEMA, WINDOW_MODE
+from ..session import materialize, new_work_dir
 from ..sources.replay import log_stream, stage_records
 from ..sources.sinks import read_output_log
-from ..streaming import lateness
+from ..streaming import lateness, live_test
 from ..streaming.batch_job import start_batch_job
 from ..streaming.window_job import run_window_job
 from . import inputs
+from .generation import paced_purchases
 
 # Replays take in everything that is staged and end.
 ALL_NOW = {"availableNow": True}
@@ -140,3 +141,27 @@ def batch_totals_restart(spark: SparkSession, folder: str, stop_after: int | Non
     q = start_batch_job(log_stream(spark, source, max_files_per_trigger=1), sink, checkpoint, ALL_NOW)
     q.awaitTermination()
     return _batch_sink(spark, sink).select(*BATCH_COLUMNS)
+
+
+def live_fault_test(spark: SparkSession, folder: str, n: int = 10_000_000, seed: int = 0, rows_per_second: int = 150_000) -> DataFrame:
+    """Publish ``n`` paced purchases, total them live with both jobs, each restarted once, and audit both.
+
+    One row per job: what it reported against what the log holds, and the
+    purchases that none of its results covers.
+    """
+    work = new_work_dir(spark, "live-test")
+    live_test.run_live_test(paced_purchases(spark, folder, n, seed, rows_per_second), n, work)
+    purchases = materialize(decode.decode_purchases(read_output_log(spark, f"{work}/log"), distinct=False))
+    windows = aggregate.distinct_window_results(decode.decode_window_results(read_output_log(spark, f"{work}/{WINDOW_MODE}")))
+    batches = aggregate.distinct_batch_results(decode.decode_batch_results(read_output_log(spark, f"{work}/{BATCH_MODE}")))
+    audits = {
+        WINDOW_MODE: (reconcile.recount_by_time(purchases, windows), reconcile.uncovered_by_time(purchases, windows)),
+        BATCH_MODE: (reconcile.recount_by_offset(purchases, batches), reconcile.uncovered_by_offset(purchases, batches)),
+    }
+    rows = []
+    for mode, (recounted, uncovered) in audits.items():
+        sums = [F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(name) for c, name in (("total_count", "output_number"), ("recount", "purchases_number"))]
+        reported = recounted.agg(F.count("*").alias("n_results"), *sums)
+        one = reported.join(purchases.agg(F.count("*").alias("n_published")), F.lit(True)).join(uncovered.agg(F.count("*").alias("n_uncovered")), F.lit(True))
+        rows.append(one.select(F.lit(mode).alias("job"), "n_published", "n_results", "output_number", "purchases_number", "n_uncovered"))
+    return rows[0].unionByName(rows[1])

@@ -67,3 +67,8 @@ def diff(a: Counter, b: Counter, limit: int = 5) -> str:
     only_a = list((a - b).items())[:limit]
     only_b = list((b - a).items())[:limit]
     return f"spark-only {sum((a - b).values())}: {only_a}\nsql-only {sum((b - a).values())}: {only_b}"
+
+
+def same_rows(a, b):
+    """Whether two DataFrames hold the same rows, those of ``b`` in the column order of ``a``."""
+    return Counter(map(tuple, a.collect())) == Counter(map(tuple, b.select(*a.columns).collect()))
