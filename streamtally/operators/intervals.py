@@ -135,6 +135,14 @@ def uncovered(points: DataFrame, segments: DataFrame, point_col: str, width: int
     return out.dropDuplicates(KEYS + ["_bucket"] + RECORD_ID).drop(*KEYS[1:], "_bucket")
 
 
+def with_cover(points: DataFrame, segments: DataFrame, point_col: str, width: int) -> DataFrame:
+    """Distinct ``points`` with ``covered``: whether a segment holds them (never more than one does)."""
+    p, s = _probe(points, point_col, width).alias("p"), segments.alias("s")
+    inside = (F.col("s.seg_lo") <= F.col(f"p.{point_col}")) & (F.col(f"p.{point_col}") < F.col("s.seg_hi"))
+    same = [F.col(f"p.{k}") == F.col(f"s.{k}") for k in KEYS + ["_bucket"]]
+    return p.join(s, [*same, inside], "left").select(*(f"p.{c}" for c in points.columns), F.col("s.seg_lo").isNotNull().alias("covered"))
+
+
 def recount(results: DataFrame, credited: DataFrame, fields: list[str]) -> DataFrame:
     """Each distinct result with ``recount`` (credited points) and ``units``.
 

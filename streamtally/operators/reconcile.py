@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.clocks import second_timestamp
 from ..schemas import BATCH_RESULT_FIELDS, BATCH_RESULT_ORDER, WINDOW_RESULT_FIELDS, WINDOW_RESULT_ORDER
-from . import intervals
+from . import intervals, prefix
 
 # Bucket widths for the interval join: one window per bucket in window mode;
 # in batch mode a bucket of offsets about as wide as a typical batch range.
@@ -69,6 +69,30 @@ def uncovered_by_offset(purchases: DataFrame, results: DataFrame, width: int = O
     return intervals.uncovered(purchases, batch_segments(purchases, results, width), "offset", width)
 
 
+def uncovered_stretches(seeds: DataFrame, results: DataFrame, width: int = OFFSET_BUCKET) -> DataFrame:
+    """One-record totals that no batch result covers, merged where they follow one another.
+
+    ``seeds`` are distinct ``seed_batch_totals`` rows.  In offset order, only a
+    covered record of the same run, partition and key ends a stretch.
+    """
+    points = seeds.withColumn("product", F.col("key"))
+    marked = intervals.with_cover(points, batch_segments(points, results, width), "offset", width)
+    # Records before the same number of covered ones lie in one stretch; null keys are a group of their own.
+    group = ["test_number", "partition", "_has_key", "_key"]
+    marked = marked.withColumns({"_has_key": F.col("key").isNotNull(), "_key": F.coalesce("key", F.lit("")), "_one": F.col("covered").cast("long")})
+    counted = prefix.running_sum_before(marked, group, "offset", "_one", out="_breaks").where("NOT covered")
+    totals = counted.groupBy(*group, "_breaks").agg(
+        F.min("offset").alias("min_offset"),
+        F.max("offset").alias("max_offset"),
+        F.sum("total_count").cast("long").alias("total_count"),
+        F.sum("total_number").cast("long").alias("total_number"),
+        F.min("min_log_ms").alias("min_log_ms"),
+        F.max("max_log_ms").alias("max_log_ms"),
+    )
+    columns = ["min_offset", "max_offset", "total_count", "total_number", "min_log_ms", "max_log_ms"]
+    return totals.select("test_number", "partition", F.when(F.col("_has_key"), F.col("_key")).alias("key"), *columns)
+
+
 def validate_windows(recounted: DataFrame) -> DataFrame:
     """Per run and window start: reported count against recount, over all products."""
     return recounted.groupBy("test_number", "window_start").agg(

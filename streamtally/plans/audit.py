@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.clocks import epoch_ms, now_ms
-from ..functions.codecs import window_result_json
+from ..functions.codecs import batch_result_json, window_result_json
 from ..operators import aggregate, decode, metrics, onset, reconcile, reports
 from ..operators import audit as audit_ops
 from ..schemas import BATCH_MODE, BATCH_RESULT_FIELDS, PURCHASE_COLUMNS, RECORD_ID, WINDOW_MODE, WINDOW_RESULT_FIELDS
@@ -259,6 +259,28 @@ def longest_stall(spark: SparkSession, folder: str) -> DataFrame:
     return reports.longest_stall(inputs.runs(spark, folder), moments, records)
 
 
+_BACKFILLED = (
+    "test_number bigint, partition int, key string, min_offset bigint, max_offset bigint, total_count bigint, "
+    "total_number bigint, min_log_ms bigint, max_log_ms bigint, value string"
+)
+
+
+def backfill_batch_log(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Total the purchases of batch-mode runs that no result covers, as an addition to their output log.
+
+    The old log stays as it is; a rerun replaces what it added to a run.
+    """
+    out = out or new_work_dir(spark, "backfill")
+    runs = inputs.runs_of_mode(spark, folder, BATCH_MODE).select("test_number")
+    seeds = decode.seed_batch_totals(inputs.purchases(spark, folder, runs=runs))
+    results = _runs_of(spark, folder, BATCH_MODE, inputs.batch_distinct(spark, folder))
+    now = now_ms()
+    value = batch_result_json(product="key", min_ingest_ms=now, max_ingest_ms=now, end_ms=now)
+    added = materialize(reconcile.uncovered_stretches(seeds, results).withColumn("value", value))
+    write_runs({"batch_output_addition": added}, runs, out, ["test_number"])
+    return read_runs(spark, out, "batch_output_addition", _BACKFILLED).drop("value")
+
+
 def repair_window_log(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Rebuild the window job's output log from the input: totals corrected, lost windows restored, repeats gone.
 

@@ -13,8 +13,9 @@ from ..operators import aggregate, decode, reconcile
 from ..schemas import BATCH_MODE, LOG_SCHEMA, WINDOW_MODE
 from ..session import materialize, new_work_dir
 from ..sources.replay import log_stream, stage_records
-from ..sources.sinks import read_output_log
-from ..streaming import lateness, live_test
+from ..sources.sinks import make_folder, read_output_log
+from ..sources.tables import read_log
+from ..streaming import late_records, lateness, live_test, result_watch
 from ..streaming.batch_job import start_batch_job
 from ..streaming.window_job import run_window_job
 from . import inputs
@@ -165,3 +166,42 @@ def live_fault_test(spark: SparkSession, folder: str, n: int = 10_000_000, seed:
         one = reported.join(purchases.agg(F.count("*").alias("n_published")), F.lit(True)).join(uncovered.agg(F.count("*").alias("n_uncovered")), F.lit(True))
         rows.append(one.select(F.lit(mode).alias("job"), "n_published", "n_results", "output_number", "purchases_number", "n_uncovered"))
     return rows[0].unionByName(rows[1])
+
+
+def results_feed(spark: SparkSession, folder: str, delay_ms: int = 120_000) -> DataFrame:
+    """The results of both jobs as a feed in which each appears once, though the output logs repeat them."""
+    work, session = new_work_dir(spark, "results-feed"), late_records.stateful_session(spark)
+    names = ("window_output_log", "batch_output_log")
+    logs = [log_stream(session, stage_records(read_log(spark, folder, name), f"{work}/{name}")) for name in names]
+    return _run_to_files(spark, result_watch.results_feed(*logs, delay_ms), f"{work}/feed", f"{work}/checkpoint", result_watch.FEED)
+
+
+def overdue_results(spark: SparkSession, folder: str, deadline_ms: int = 30_000, parallel: int = 4) -> DataFrame:
+    """The products and windows of window-mode runs whose result was not in the output log in time.
+
+    Each run is watched by a stream of its own, so its alerts depend on that run alone.
+    """
+    work, session = new_work_dir(spark, "overdue"), late_records.stateful_session(spark)
+    runs = inputs.runs_of_mode(spark, folder, WINDOW_MODE).select("test_number")
+    held = {}
+    for name in ("purchase_log", "window_output_log"):
+        log = read_log(spark, folder, name).join(runs, "test_number", "left_semi")
+        held[name] = {r[0] for r in log.select("test_number").distinct().collect()}
+        stage_records(log, f"{work}/{name}")
+
+    def watch(run: int) -> None:
+        logs = [log_stream(session, f"{work}/{name}/run={run}") if run in held[name] else None for name in held]
+        alerts = result_watch.overdue_results(*logs, deadline_ms)
+        _run_to_files(spark, alerts, f"{work}/alerts/run={run}", f"{work}/checkpoint/run={run}", result_watch.ALERTS)
+
+    with ThreadPoolExecutor(parallel) as streams:
+        list(streams.map(watch, held["purchase_log"]))
+    make_folder(spark, f"{work}/alerts")
+    return spark.read.schema(result_watch.ALERTS).option("recursiveFileLookup", "true").parquet(f"{work}/alerts")
+
+
+def _run_to_files(spark: SparkSession, stream: DataFrame, sink: str, checkpoint: str, schema: str) -> DataFrame:
+    """Append what a stream yields from everything available now to Parquet files and read them back."""
+    writer = stream.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
+    writer.trigger(**ALL_NOW).start().awaitTermination()
+    return spark.read.schema(schema).parquet(sink)
