@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.clocks import floor_div
 from ..operators import aggregate, decode, reconcile
@@ -181,23 +183,36 @@ def overdue_results(spark: SparkSession, folder: str, deadline_ms: int = 30_000,
 
     Each run is watched by a stream of its own, so its alerts depend on that run alone.
     """
-    work, session = new_work_dir(spark, "overdue"), late_records.stateful_session(spark)
-    runs = inputs.runs_of_mode(spark, folder, WINDOW_MODE).select("test_number")
-    held = {}
+    watch = lambda purchases, results: result_watch.overdue_results(purchases, results, deadline_ms)
+    return _watch_runs(late_records.stateful_session(spark), folder, watch, result_watch.ALERTS, parallel)
+
+
+def live_uncovered_purchases(spark: SparkSession, folder: str, parallel: int = 4) -> DataFrame:
+    """The purchases of closed windows that no window result covers, found while both logs are read as streams."""
+    schema = inputs.purchases(spark, folder).schema
+    return _watch_runs(spark, folder, result_watch.uncovered_purchases, schema, parallel)
+
+
+def _watch_runs(
+    session: SparkSession, folder: str, watch: Callable[[DataFrame, DataFrame], DataFrame], schema: T.StructType | str, parallel: int
+) -> DataFrame:
+    """What ``watch`` finds in the input and output log of each window-mode run, each run as streams of its own."""
+    work = new_work_dir(session, "watched")
+    runs = inputs.runs_of_mode(session, folder, WINDOW_MODE).select("test_number")
     for name in ("purchase_log", "window_output_log"):
-        log = read_log(spark, folder, name).join(runs, "test_number", "left_semi")
-        held[name] = {r[0] for r in log.select("test_number").distinct().collect()}
-        stage_records(log, f"{work}/{name}")
+        stage_records(read_log(session, folder, name).join(runs, "test_number", "left_semi"), f"{work}/{name}")
 
-    def watch(run: int) -> None:
-        logs = [log_stream(session, f"{work}/{name}/run={run}") if run in held[name] else None for name in held]
-        alerts = result_watch.overdue_results(*logs, deadline_ms)
-        _run_to_files(spark, alerts, f"{work}/alerts/run={run}", f"{work}/checkpoint/run={run}", result_watch.ALERTS)
+    def one(run: int) -> None:
+        logs = []
+        for name in ("purchase_log", "window_output_log"):
+            make_folder(session, f"{work}/{name}/run={run}")  # a run may have no output
+            logs.append(log_stream(session, f"{work}/{name}/run={run}"))
+        _run_to_files(session, watch(*logs), f"{work}/found/run={run}", f"{work}/checkpoint/run={run}", schema)
 
+    make_folder(session, f"{work}/found")
     with ThreadPoolExecutor(parallel) as streams:
-        list(streams.map(watch, held["purchase_log"]))
-    make_folder(spark, f"{work}/alerts")
-    return spark.read.schema(result_watch.ALERTS).option("recursiveFileLookup", "true").parquet(f"{work}/alerts")
+        list(streams.map(one, [r[0] for r in runs.distinct().collect()]))
+    return session.read.schema(schema).option("recursiveFileLookup", "true").parquet(f"{work}/found")
 
 
 def _run_to_files(spark: SparkSession, stream: DataFrame, sink: str, checkpoint: str, schema: str) -> DataFrame:

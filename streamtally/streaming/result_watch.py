@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from ..functions.clocks import floor_to
 from ..operators.decode import decode_batch_results, decode_purchases, decode_window_results
-from ..schemas import BATCH_MODE, WINDOW_MODE
+from ..schemas import BATCH_MODE, PURCHASE_COLUMNS, WINDOW_MODE
 
 WINDOW_MS = 5000
 _RESULT = ["mode", "test_number", "product", "range_start", "range_end", "total_count", "total_number", "min_log_ms", "min_ingest_ms", "end_ms"]
@@ -74,6 +74,29 @@ def results_feed(window_log: DataFrame, batch_log: DataFrame, delay_ms: int = 12
     return both.groupBy(*_RESULT, *rest).transformWithState(_PassOnce(delay_ms), FEED, "Append", "EventTime")
 
 
+def uncovered_purchases(
+    purchase_log: DataFrame, window_log: DataFrame, purchase_delay: str = "2 seconds", result_delay: str = "60 seconds"
+) -> DataFrame:
+    """The purchases of closed windows that no window result covers, as an outer join of both logs.
+
+    A purchase waits until both watermarks have passed its window; the delays
+    say how late purchases, and the results of a window, may arrive.  This join
+    needs no ``stateful_session``.
+    """
+    # The window's own time is the results' event time, so that both sides close the same windows.
+    purchases = decode_purchases(purchase_log.withWatermark("timestamp", purchase_delay), distinct=False, keep=("timestamp",))
+    results = decode_window_results(window_log, distinct=False).withColumn("starts", F.timestamp_millis("window_start"))
+    results = results.withWatermark("starts", result_delay)
+    span = f"{WINDOW_MS} milliseconds"
+    sides = []
+    for rows, time in ((purchases, "timestamp"), (results, "starts")):
+        keys = F.col("product").isNull().alias("no_product"), F.coalesce("product", F.lit("")).alias("name")
+        kept = [*PURCHASE_COLUMNS[1:]] if time == "timestamp" else [F.lit(True).alias("covered")]
+        sides.append(rows.select("test_number", *keys, F.window(time, span).alias("window"), *kept))
+    joined = sides[0].join(sides[1], ["test_number", "no_product", "name", "window"], "left")
+    return joined.where("covered IS NULL").select(*PURCHASE_COLUMNS)
+
+
 class _Overdue(StatefulProcessor):
     """Totals a window and raises an alert if its deadline passes without a result."""
 
@@ -109,7 +132,7 @@ class _Overdue(StatefulProcessor):
         pass
 
 
-def overdue_results(purchase_log: DataFrame, window_log: DataFrame | None, deadline_ms: int = 30_000) -> DataFrame:
+def overdue_results(purchase_log: DataFrame, window_log: DataFrame, deadline_ms: int = 30_000) -> DataFrame:
     """An alert for each product and window of one run without a result ``deadline_ms`` after the window's end.
 
     The clock is the largest time of any record in either log.  Alerts carry the
@@ -117,9 +140,8 @@ def overdue_results(purchase_log: DataFrame, window_log: DataFrame | None, deadl
     """
     purchases = decode_purchases(purchase_log, distinct=False, keep=("timestamp",))
     events = purchases.select("timestamp", "test_number", "product", floor_to("log_ms", WINDOW_MS).alias("window_start"), "number", F.lit(None).cast("long").alias("out_ms"))
-    if window_log is not None:
-        results = decode_window_results(window_log, distinct=False)
-        found = results.select(F.timestamp_millis("out_ms").alias("timestamp"), "test_number", "product", "window_start", F.lit(None).cast("int").alias("number"), "out_ms")
-        events = events.unionByName(found)
+    results = decode_window_results(window_log, distinct=False)
+    found = results.select(F.timestamp_millis("out_ms").alias("timestamp"), "test_number", "product", "window_start", F.lit(None).cast("int").alias("number"), "out_ms")
+    events = events.unionByName(found)
     clocked = events.withWatermark("timestamp", "0 seconds").drop("timestamp")
     return clocked.groupBy("test_number", "product", "window_start").transformWithState(_Overdue(deadline_ms), ALERTS, "Append", "EventTime")

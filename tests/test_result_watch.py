@@ -74,3 +74,14 @@ def test_backfill_covers_what_no_result_did(spark, odd, tmp_path):
     assert {tuple(r)[:4]: tuple(r)[4:] for r in first.collect()} == want and len(want) > 0
     again = audit.backfill_batch_log(spark, odd, str(tmp_path))
     assert same_rows(again, first) and again.count() == len(want)
+
+
+def test_live_uncovered_purchases_equal_the_batch_join(spark, odd):
+    """Of windows that both watermarks have passed, on a log with lost results."""
+    found = streams.live_uncovered_purchases(spark, odd)
+    latest = {r[0]: r[1] for r in inputs.purchases(spark, odd).groupBy("test_number").agg({"log_ms": "max"}).collect()}
+    started = {r[0]: r[1] for r in inputs.window_results(spark, odd).groupBy("test_number").agg({"window_start": "max"}).collect()}
+    runs = {r["test_number"] for r in inputs.runs(spark, odd).where(f"job = '{WINDOW_MODE}'").collect()}
+    closed = {run: min(latest[run] - 2000, started[run] - 60_000) for run in runs & latest.keys() & started.keys()}
+    want = [r for r in audit.uncovered_by_time(spark, odd).select(*found.columns).collect() if r["log_ms"] // 5000 * 5000 + 5000 <= closed.get(r["test_number"], 0)]
+    assert sorted(map(str, found.collect())) == sorted(map(str, want)) and want
