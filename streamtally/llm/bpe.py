@@ -11,8 +11,11 @@ the arcs removed since, and ``follows`` resolves an arc through that chain.
 
 A word has exactly one accepted path whose labels spell it.  ``encode``
 finds it from left to right: the token that ends at each position is the one
-vocabulary entry whose arc leaves the state reached where it starts.
-``decode`` emits the labels of the arcs.
+vocabulary entry whose arc leaves the state reached where it starts.  Arcs
+worked out once are kept in a transition table, so encoding goes by lookup.
+Long words, as in scripts without spaces, are first cut between bytes that no
+token holds side by side: no merge can cross such a place.  ``decode`` emits
+the labels of the arcs.
 """
 
 from __future__ import annotations
@@ -35,6 +38,7 @@ NEVER = np.iinfo(np.int64).max
 EMPTY = np.iinfo(np.uint64).max
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 KEPT_WORDS = 400_000
+ARC_BITS = 20
 
 # Unicode's white space.
 WHITE_SPACE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -124,17 +128,41 @@ class BytePairAutomaton:
         keys = np.fromiter(removed, np.int64, len(removed))
         self._removed = _Table(keys.astype(np.uint64), np.fromiter(removed.values(), np.int64, len(removed)))
 
+        self._steps = removed, self.made.tolist(), self.head.tolist(), self.tail.tolist()
+
         usable = [i for i in vocab.values() if self.made[i] >= 0 or len(labels[i]) == 1]
         self.longest = max(len(labels[i]) for i in usable)
         self._tokens = {labels[i]: i for i in usable}
+        sizes: dict[bytes, set[int]] = {}
+        for label in self._tokens:
+            sizes.setdefault(label[-2:], {1}).add(len(label))
+        self._sizes = {ending: sorted(some, reverse=True) for ending, some in sizes.items()}  # of tokens with this ending
         joined = np.frombuffer(b"".join(labels[i] for i in usable), np.uint8)
         ends = np.cumsum([len(labels[i]) for i in usable])
         self._by_label = _Table(_label_hashes(joined, ends), np.array(usable, np.int64))
         self._known = _Known()
+        # Transitions worked out so far: state and token, and in the last bit whether the arc exists.
+        self._arcs = np.full(1 << ARC_BITS, EMPTY, np.uint64)
+        # Neighbouring bytes that some token holds; no merge crosses a place between others.
+        self._inner = np.zeros((256, 256), bool)
+        within = np.ones(len(joined), bool)
+        within[ends - 1] = False
+        at = np.flatnonzero(within)
+        self._inner[joined[at], joined[at + 1]] = True
 
     def follows(self, state: np.ndarray, token: np.ndarray) -> np.ndarray:
-        """Whether the arc ``token`` leaves the state after token ``state``."""
-        state, token = state.copy(), token.copy()
+        """Whether the arc ``token`` leaves the state after token ``state``, read from the transition table."""
+        arc = (state.astype(np.uint64) * np.uint64(self.size) + token.astype(np.uint64)) << np.uint64(1)
+        slot = ((arc * SPREAD) >> np.uint64(64 - ARC_BITS)).astype(np.int64)
+        entry = self._arcs[slot]
+        new = np.flatnonzero(entry | np.uint64(1) != arc | np.uint64(1))
+        if len(new):
+            entry[new] = arc[new] | self._compile(state[new], token[new])
+            self._arcs[slot[new]] = entry[new]
+        return (entry & np.uint64(1)).astype(bool)
+
+    def _compile(self, state: np.ndarray, token: np.ndarray) -> np.ndarray:
+        """Work out by the successive merges whether arcs exist."""
         time = np.full(len(state), NEVER)
         answer = np.ones(len(state), bool)
         open_ = np.arange(len(state))
@@ -183,12 +211,35 @@ class BytePairAutomaton:
             row, at = row[at > 0], at[at > 0]
         return token.T[used], used.sum(1)
 
+    def _encode_parts(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Flat ids and counts of long words, cut where no merge can cross; equal parts are encoded once."""
+        letters = np.frombuffer(b"".join(words), np.uint8)
+        ends = np.cumsum([len(w) for w in words])
+        cut = np.append(~self._inner[letters[:-1], letters[1:]], True)
+        cut[ends - 1] = True
+        stops = np.flatnonzero(cut) + 1
+        whole = letters.tobytes()
+        pieces = [whole[a:b] for a, b in zip([0, *stops], stops)]
+        distinct = {piece: i for i, piece in enumerate(dict.fromkeys(pieces))}
+        which = np.array([distinct[piece] for piece in pieces])
+        sizes = np.array([len(piece) for piece in distinct])
+        if sizes.max() > LONG_WORD:
+            found = [self._encode_long(piece) for piece in distinct]
+            flat, counts = np.concatenate(found), np.array([len(ids) for ids in found])
+        else:
+            flat, counts = self._encode_words(list(distinct))
+        starts = np.cumsum(counts) - counts
+        ids = flat[ranges(starts[which], counts[which])]
+        of_word = np.searchsorted(ends, stops - 1, "right")
+        return ids, np.bincount(of_word, counts[which], len(words)).astype(np.int64)
+
     def _encode_long(self, word: bytes) -> list[int]:
         """Tokens of one long word; the same steps with a growing list of positions."""
         token, begin = [-1] * (len(word) + 1), [0] * (len(word) + 1)
         for end in range(1, len(word) + 1):
-            for start in range(max(0, end - self.longest), end):
-                found = self._tokens.get(word[start:end])
+            for size in self._sizes.get(word[max(end - 2, 0) : end], (1,)):
+                start = end - size
+                found = self._tokens.get(word[start:end]) if start >= 0 else None
                 if found is not None and (not start or self._follows_one(token[start], found)):
                     token[end], begin[end] = found, start
                     break
@@ -200,7 +251,18 @@ class BytePairAutomaton:
 
     @lru_cache(maxsize=1 << 16)
     def _follows_one(self, state: int, token: int) -> bool:
-        return bool(self.follows(np.array([state]), np.array([token]))[0])
+        """``follows`` for a single arc, in the same steps as ``_compile`` but without arrays."""
+        removed, made, head, tail = self._steps
+        time = NEVER
+        while removed.get(state * self.size + token, NEVER + 1) >= time:
+            made_s, made_t = made[state], made[token]
+            if made_s < 0 and made_t < 0:
+                return True
+            if made_s > made_t:
+                state, time = tail[state], made_s
+            else:
+                token, time = head[token], made_t + 1
+        return False
 
     def _encode_words(self, new: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Flat ids of distinct words and each word's count, in the order given."""
@@ -210,9 +272,9 @@ class BytePairAutomaton:
         short = short[sizes[short] <= LONG_WORD]
         if len(short):
             parts.append((short, *self._encode_short([new[i] for i in short], sizes[short])))
-        for i in np.flatnonzero(sizes > LONG_WORD):
-            ids = self._encode_long(new[i])
-            parts.append((np.array([i]), np.array(ids), np.array([len(ids)])))
+        long = np.flatnonzero(sizes > LONG_WORD)
+        if len(long):
+            parts.append((long, *self._encode_parts([new[i] for i in long])))
         counts = np.zeros(len(new), np.int64)
         for rows, _, n in parts:
             counts[rows] = n

@@ -31,6 +31,8 @@ PARTS = ["a", "'s", "'", "s", "re", " ", "  ", "\n", "\t", "1", "23", "é", "日
 
 def test_automaton_encodes_like_the_library(library, byte_bpe):
     texts = [*made_up_texts(3000, PARTS), "x" * 500, " " * 300, "日本語のテキスト" * 30]
+    letters = random.Random(8)
+    texts += ["".join(letters.choice(some) for _ in range(2000)) for some in ("abcdehtisnor", "ACGT", "的一是不了人我在有他这为之大来以个中上们", "กขคงจฉช", "=-_")]
     with open(byte_bpe, "rb") as f:
         ids, at = bpe.automaton(f.read()).encode(texts)
     for text, a, b in zip(texts, at, at[1:]):
