@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..schemas import BATCH_MODE, WINDOW_MODE
+from ..session import materialize
 from . import aggregate, decode, metrics, quality, reconcile
 
 VALIDATION_COLUMNS = ["job", "fault", "test_number", "timestamp", "output_number", "purchases_number"]
@@ -34,7 +35,8 @@ def audit_run(
     repeats allowed).  Returns a dict with ``spark_validate``,
     ``spark_throughput``, ``spark_latency`` (the metric tables),
     ``rejected_records``, and the intermediate ``purchases`` and ``results``
-    for further reports.
+    for further reports.  The output log is decoded once: its distinct results
+    are written to the shared folder and read from there.
     """
     if mode not in (WINDOW_MODE, BATCH_MODE):
         raise ValueError(f"unknown mode {mode!r}")
@@ -44,14 +46,14 @@ def audit_run(
     if purchases is None:
         purchases = decode.decode_purchases(purchase_log.join(ids, "test_number", "left_semi"), distinct=False)
     if mode == WINDOW_MODE:
-        results = decode.decode_window_results(output_log).join(ids, "test_number", "left_semi")
-        distinct = aggregate.distinct_window_results(results)
+        results = decode.decode_window_results(output_log, distinct=False).join(ids, "test_number", "left_semi")
+        distinct = materialize(aggregate.distinct_window_results(results))
         validation = reconcile.validate_windows(reconcile.recount_by_time(purchases, distinct))
         rated = metrics.with_rate_floor(distinct)
         source = "window_output_log"
     else:
-        results = decode.decode_batch_results(output_log).join(ids, "test_number", "left_semi")
-        distinct = aggregate.distinct_batch_results(results)
+        results = decode.decode_batch_results(output_log, distinct=False).join(ids, "test_number", "left_semi")
+        distinct = materialize(aggregate.distinct_batch_results(results))
         validation = reconcile.validate_batches(reconcile.recount_by_offset(purchases, distinct))
         rated = metrics.with_rate_rounded(distinct)
         source = "batch_output_log"
@@ -61,5 +63,5 @@ def audit_run(
         "spark_latency": metrics.label_run(metrics.latency(distinct, []), mode_runs).select(*LATENCY_COLUMNS),
         "rejected_records": quality.check_output_log(output_log, runs, mode, source),
         "purchases": purchases,
-        "results": results,
+        "results": distinct,
     }

@@ -321,11 +321,12 @@ def recount_by_partition(spark: SparkSession, folder: str, out: str | None = Non
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One line per run: volume, copies, replays, uncovered input, mismatches, worst latency.
 
-    Each mode's results are recounted once, from the input of that mode's runs only.
+    The input log is decoded once; each mode's results are recounted once, from the input of that mode's runs only.
     """
+    decoded = materialize(inputs.purchases(spark, folder, distinct=False).drop("user_id", "created_ms", "key"))
 
     def purchases(mode: str) -> DataFrame:
-        return inputs.purchases(spark, folder, distinct=False, runs=inputs.runs_of_mode(spark, folder, mode))
+        return _runs_of(spark, folder, mode, decoded)
 
     wd = materialize(inputs.window_distinct(spark, folder))
     bd = materialize(inputs.batch_distinct(spark, folder))
@@ -333,7 +334,7 @@ def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     by_offset = materialize(reconcile.recount_by_offset(purchases(BATCH_MODE), bd))
     return reports.run_summary(
         inputs.runs(spark, folder),
-        aggregate.input_count(inputs.purchases(spark, folder, distinct=False)),
+        aggregate.input_count(decoded),
         reports.replayed_results(wd, bd),
         {
             WINDOW_MODE: (wd, by_time, reconcile.validate_windows(by_time)),

@@ -1,11 +1,14 @@
 """What the window job does with each record, against a plain walk through the log; the live test's laws."""
 
+import time
 from collections import defaultdict
 
 import pytest
 
+from logs import ORIGIN, log_df
 from streamtally.plans import inputs, replays, streams
 from streamtally.schemas import BATCH_MODE, WINDOW_MODE
+from streamtally.streaming import live_replay
 
 
 @pytest.fixture(scope="module")
@@ -71,3 +74,21 @@ def test_both_jobs_total_a_live_log_across_restarts(spark, small):
         assert r["n_published"] == 60_000 == r["purchases_number"] + r["n_uncovered"]
         assert r["output_number"] == r["purchases_number"] > 0
     assert found[BATCH_MODE]["n_uncovered"] == 0 < found[WINDOW_MODE]["n_uncovered"]
+
+
+def test_runs_are_published_again_as_recorded(spark, odd, records):
+    """Every record keeps its place, key and value, and all times of a run move alike; a run takes no less than its time."""
+    span = max(max(r["log_ms"] for r in rows) - min(r["log_ms"] for r in rows) for rows in records.values())
+    began = time.monotonic()
+    found = replays.replay_recorded_runs(spark, odd, speed=span / 3000).collect()
+    assert time.monotonic() - began >= 3
+    log = {(r["test_number"], r["partition"], r["offset"]): (r["key"], r["value"]) for r in inputs.purchase_log(spark, odd).collect()}
+    assert {(r["test_number"], r["partition"], r["offset"]): (r["key"], r["value"]) for r in found} == log and len(found) == len(log)
+    shifts = {(r["test_number"], r["log_ms"] - r["recorded_ms"]) for r in found}
+    assert len(shifts) == len(records) and all(shift % 10_000 == 0 for _, shift in shifts)
+
+
+def test_due_times_follow_the_largest_log_time_so_far(spark):
+    rows = [(1, 0, i, "A", "v", ORIGIN + ms) for i, ms in enumerate((500, 100, 2500, 2000, 9000))] + [(1, 1, 0, "B", "v", ORIGIN)]
+    due = live_replay.with_due_times(log_df(spark, rows), 10).collect()
+    assert {(r["partition"], r["offset"]): r["due_ms"] for r in due} == {(0, 0): 50, (0, 1): 50, (0, 2): 250, (0, 3): 250, (0, 4): 900, (1, 0): 0}
