@@ -159,7 +159,9 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.95, vector: str = "embedd
     )
     classes = materialize(classes)
     keyed = classes.select("node", F.posexplode("keys").alias("t", "key"))
-    shared = keyed.groupBy("t", "key").agg(F.count("*").alias("size")).where("size > 1")
+    # Close vectors share keys in many tables; of keys with the same members, the first table's is enough.
+    shared = keyed.groupBy("t", "key").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("members")).where("size > 1")
+    shared = shared.groupBy("size", "members").agg(F.min(F.struct("t", "key")).alias("first")).select("first.*", "size")
     members = keyed.join(shared, ["t", "key"]).join(classes.select("node", "copies", "unit"), "node")
     members = members.withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int"))
     members = members.withColumn("block", F.pmod(F.xxhash64("node", "key"), F.col("blocks")).cast("int"))
