@@ -99,3 +99,15 @@ def test_nothing_to_learn_from(odd_docs):
     assert {r["lang_pred"] for r in language.identify_language(odd_docs, language.learn_languages(none)).collect()} == {"und"}
     assert {r["score"] for r in quality.score_quality(odd_docs, quality.learn_quality(none)).collect()} == {0.5}
     assert {round(r["score"], 6) for r in toxicity.score_toxicity(odd_docs, toxicity.learn_toxicity(none, odd_docs, 0.1)).collect()} == {0.1}
+
+
+def test_every_labelled_text_teaches_languages_and_floors(spark):
+    """Made up: most texts fit their language closely, every tenth one less so, whatever their ids."""
+    texts = ["the cat sat on the mat and the rat sat there", "the zebu qux vexed jumpy wolf kept by grim ogre"]
+    docs = spark.createDataFrame([(i, texts[i % 10 == 0], "en") for i in range(6000)], "doc_id long, text string, lang string")
+    model = language.learn_languages(docs)
+    profile = language.profiles(texts)
+    total = profile[0] * 5400 + profile[1] * 600
+    assert abs(model.prototypes[0] - total / (total @ total) ** 0.5).max() < 1e-5
+    floors = {r["band"]: r["floor"] for r in language.learn_floors(docs, model).collect()}
+    assert abs(floors[6] - language.FLOOR_MARGIN * (profile @ model.prototypes[0]).min()) < 1e-5
