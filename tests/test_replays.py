@@ -8,7 +8,9 @@ import pytest
 from logs import ORIGIN, log_df
 from streamtally.plans import inputs, replays, streams
 from streamtally.schemas import BATCH_MODE, WINDOW_MODE
-from streamtally.streaming import live_replay
+from streamtally.session import new_work_dir, stream_session
+from streamtally.sources.replay import log_stream
+from streamtally.streaming import late_records, live_replay
 
 
 @pytest.fixture(scope="module")
@@ -92,3 +94,17 @@ def test_due_times_follow_the_largest_log_time_so_far(spark):
     rows = [(1, 0, i, "A", "v", ORIGIN + ms) for i, ms in enumerate((500, 100, 2500, 2000, 9000))] + [(1, 1, 0, "B", "v", ORIGIN)]
     due = live_replay.with_due_times(log_df(spark, rows), 10).collect()
     assert {(r["partition"], r["offset"]): r["due_ms"] for r in due} == {(0, 0): 50, (0, 1): 50, (0, 2): 250, (0, 3): 250, (0, 4): 900, (1, 0): 0}
+
+
+def test_one_late_job_keeps_a_watermark_per_run_across_restarts(spark):
+    work = new_work_dir(spark, "late-job")
+    arrivals = [[(1, 0, 0, "A", "{}", ORIGIN + 9000), (2, 0, 0, "A", "{}", ORIGIN + 6000)], [(run, 0, 1, "A", "{}", ORIGIN + 100) for run in (1, 2)]]
+    for rows in arrivals:
+        log_df(spark, rows).write.mode("append").parquet(f"{work}/source")
+        late_records.run_late_job(log_stream(spark, f"{work}/source"), f"{work}/late", f"{work}/checkpoint")
+    assert [(r["test_number"], r["offset"]) for r in late_records.read_late_records(spark, f"{work}/late").collect()] == [(1, 1)]
+
+
+def test_streams_side_by_side_share_the_cores(spark):
+    """A stream commits a state store per partition in every micro-batch, so it gets no more than it can use."""
+    assert int(stream_session(spark, 4).conf.get("spark.sql.shuffle.partitions")) == -(-spark.sparkContext.defaultParallelism // 4)
