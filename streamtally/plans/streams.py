@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from ..functions.clocks import floor_div
 from ..operators import aggregate, decode, reconcile
 from ..schemas import BATCH_MODE, LOG_SCHEMA, WINDOW_MODE
-from ..session import materialize, new_work_dir
+from ..session import materialize, new_work_dir, stream_session
 from ..sources.replay import log_stream, stage_records
 from ..sources.sinks import make_folder, read_output_log
 from ..sources.tables import read_log
@@ -69,10 +69,11 @@ def stream_window_totals(spark: SparkSession, folder: str, parallel: int = 4, **
     """Window mode with each run replayed as its own stream and watermark, ``parallel`` of them at a time."""
     work = new_work_dir(spark, "window-per-run")
     stage_records(inputs.purchase_log(spark, folder), f"{work}/source")
+    session = stream_session(spark, parallel)
 
     def replay(run: int) -> None:
-        source = log_stream(spark, f"{work}/source/run={run}")
-        run_window_job(spark, source, f"{work}/sink/run={run}", f"{work}/checkpoint/run={run}", **windows)
+        source = log_stream(session, f"{work}/source/run={run}")
+        run_window_job(session, source, f"{work}/sink/run={run}", f"{work}/checkpoint/run={run}", **windows)
 
     run_ids = [r[0] for r in inputs.purchase_log(spark, folder).select("test_number").distinct().collect()]
     with ThreadPoolExecutor(parallel) as streams:
