@@ -191,7 +191,8 @@ def decode_errors(log: DataFrame) -> DataFrame:
         .when(F.col("number").isNull(), "no_number")
         .when(F.col("userId").isNull(), "no_user")
     )
-    bad = checked.select(*RECORD_ID, reason.alias("reason")).where(F.col("reason").isNotNull())
+    # A filter on the reason itself would move below the parser and parse each payload once per use.
+    bad = checked.select(*RECORD_ID, F.explode(F.array(reason)).alias("reason")).where(F.col("reason").isNotNull())
     return distinct_records(bad).groupBy("test_number", "reason").agg(F.count(F.lit(1)).alias("n_records"))
 
 

@@ -76,3 +76,10 @@ def test_no_payload_is_shuffled(spark, small, name):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     exchanged = re.findall(r"\) Exchange\nInput [^\n]*", plan)
     assert exchanged and not any(re.search(r"\bvalue#", x) for x in exchanged)
+
+
+def test_decode_errors_filters_parsed_payloads(spark, small):
+    """A filter that holds the parser itself parses each payload again for every field."""
+    plan = checks.decode_errors(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "from_json" in plan
+    assert not any("from_json" in line for line in plan.splitlines() if re.match(r"[\s:+-]*Filter", line))
