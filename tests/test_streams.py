@@ -6,11 +6,11 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from logs import ORIGIN, shared_input
+from logs import ORIGIN, log_df, purchase_value, shared_input
 from streamtally.operators import aggregate, decode, metrics
 from streamtally.plans import audit, generation, inputs, streams, totals
 from streamtally.session import new_work_dir
-from streamtally.sources.replay import log_stream
+from streamtally.sources.replay import log_stream, slot_stream, stage_records
 from streamtally.sources.sinks import read_output_log
 from streamtally.streaming.batch_job import start_batch_job
 from streamtally.streaming import lateness
@@ -191,3 +191,16 @@ def test_a_clean_generated_run_validates_equal(spark, small):
     m = log.where("test_number = 1").agg(F.max(F.unix_millis("timestamp"))).first()[0]
     assert lost.where(F.col("log_ms") - F.pmod("log_ms", F.lit(5000)) + 5000 <= m - 2000).count() == 0
     assert audit.uncovered_by_offset(spark, folder).where("test_number = 2").count() == 0
+
+
+def test_a_large_slot_is_one_micro_batch_of_several_tasks(spark):
+    rows = log_df(spark, [(1, 0, 0, "A", purchase_value("A", 1), ORIGIN)]).drop("offset", "value").crossJoin(spark.range(40_000).withColumnRenamed("id", "offset"))
+    log = rows.withColumn("value", F.sha2(F.col("offset").cast("string"), 256).cast("binary"))  # made-up payloads that don't compress
+    work, seen = new_work_dir(spark, "large-slot"), []
+
+    def look(batch, epoch):
+        seen.append((batch.count(), batch.select(F.spark_partition_id()).distinct().count()))
+
+    stream = slot_stream(spark, stage_records(log, f"{work}/source", slot_ms=10000))
+    stream.writeStream.foreachBatch(look).option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    assert len(seen) == 1 and seen[0][0] == 40_000 and seen[0][1] > 1
