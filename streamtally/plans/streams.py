@@ -185,23 +185,31 @@ def overdue_results(spark: SparkSession, folder: str, deadline_ms: int = 30_000,
     Each run is watched by a stream of its own, so its alerts depend on that run alone.
     """
     watch = lambda purchases, results: result_watch.overdue_results(purchases, results, deadline_ms)
-    return _watch_runs(late_records.stateful_session(spark), folder, watch, result_watch.ALERTS, parallel)
+    session = stream_session(spark, parallel)
+    session.conf.set("spark.sql.streaming.multipleWatermarkPolicy", "max")
+    return _watch_runs(spark, session, folder, watch, result_watch.ALERTS, parallel)
 
 
 def live_uncovered_purchases(spark: SparkSession, folder: str, parallel: int = 4) -> DataFrame:
     """The purchases of closed windows that no window result covers, found while both logs are read as streams."""
     schema = inputs.purchases(spark, folder).schema
-    return _watch_runs(spark, folder, result_watch.uncovered_purchases, schema, parallel)
+    # Its state holds whole purchases, so each stream spreads them over all cores.
+    return _watch_runs(spark, stream_session(spark), folder, result_watch.uncovered_purchases, schema, parallel)
 
 
 def _watch_runs(
-    session: SparkSession, folder: str, watch: Callable[[DataFrame, DataFrame], DataFrame], schema: T.StructType | str, parallel: int
+    spark: SparkSession,
+    session: SparkSession,
+    folder: str,
+    watch: Callable[[DataFrame, DataFrame], DataFrame],
+    schema: T.StructType | str,
+    parallel: int,
 ) -> DataFrame:
-    """What ``watch`` finds in the input and output log of each window-mode run, each run as streams of its own."""
-    work = new_work_dir(session, "watched")
-    runs = inputs.runs_of_mode(session, folder, WINDOW_MODE).select("test_number")
+    """What ``watch`` finds in the input and output log of each window-mode run, each run as streams of its own in ``session``."""
+    work = new_work_dir(spark, "watched")
+    runs = inputs.runs_of_mode(spark, folder, WINDOW_MODE).select("test_number")
     for name in ("purchase_log", "window_output_log"):
-        stage_records(read_log(session, folder, name).join(runs, "test_number", "left_semi"), f"{work}/{name}")
+        stage_records(read_log(spark, folder, name).join(runs, "test_number", "left_semi"), f"{work}/{name}")
 
     def one(run: int) -> None:
         logs = []
@@ -213,7 +221,7 @@ def _watch_runs(
     make_folder(session, f"{work}/found")
     with ThreadPoolExecutor(parallel) as streams:
         list(streams.map(one, [r[0] for r in runs.distinct().collect()]))
-    return session.read.schema(schema).option("recursiveFileLookup", "true").parquet(f"{work}/found")
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(f"{work}/found")
 
 
 def _run_to_files(spark: SparkSession, stream: DataFrame, sink: str, checkpoint: str, schema: str) -> DataFrame:

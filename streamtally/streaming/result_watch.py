@@ -1,8 +1,8 @@
 """Watch the output logs live: pass each result on once, and raise an alert for each that is overdue.
 
-Both jobs keep state per result, which a timer clears, so what they remember
-depends on a delay and not on how long a run lasts.  Their streams must come
-from a ``stateful_session``.
+Both jobs keep state per result, which is cleared in time, so what they remember
+depends on a delay and not on how long a run lasts.  The streams of
+``results_feed`` must come from a ``stateful_session``.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from ..functions.clocks import floor_to
 from ..operators.decode import decode_batch_results, decode_purchases, decode_window_results
 from ..schemas import BATCH_MODE, PURCHASE_COLUMNS, WINDOW_MODE
 
@@ -24,7 +23,7 @@ FEED = (
     "total_number long, min_log_ms long, min_ingest_ms long, end_ms long, out_ms long"
 )
 ALERTS = "test_number long, product string, window_start long, window_end long, total_count long, total_number long"
-_FEED, _ALERT = (Row(*(c.split()[0] for c in schema.split(", "))) for schema in (FEED, ALERTS))
+_FEED = Row(*(c.split()[0] for c in FEED.split(", ")))
 
 
 class _PassOnce(StatefulProcessor):
@@ -97,51 +96,34 @@ def uncovered_purchases(
     return joined.where("covered IS NULL").select(*PURCHASE_COLUMNS)
 
 
-class _Overdue(StatefulProcessor):
-    """Totals a window and raises an alert if its deadline passes without a result."""
-
-    def __init__(self, deadline_ms: int):
-        self.deadline_ms = deadline_ms
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.window = handle.getValueState("window", "expected boolean, in_time boolean, total_count long, total_number long")
-
-    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        due = key[2] + WINDOW_MS + self.deadline_ms
-        expected, in_time, count, number = self.window.get() if self.window.exists() else (False, False, 0, None)
-        for row in rows:
-            if row.out_ms is not None:
-                in_time = in_time or row.out_ms <= due
-                continue
-            expected = True
-            if row.number is not None:
-                count, number = count + 1, (number or 0) + row.number
-        self.window.update((expected, in_time, count, number))
-        self.handle.registerTimer(due + 1)
-        return iter(())
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        if self.window.exists():
-            expected, in_time, count, number = self.window.get()
-            self.window.clear()
-            if expected and not in_time:
-                yield _ALERT(key[0], key[1], key[2], key[2] + WINDOW_MS, count, number)
-
-    def close(self) -> None:
-        pass
-
-
 def overdue_results(purchase_log: DataFrame, window_log: DataFrame, deadline_ms: int = 30_000) -> DataFrame:
     """An alert for each product and window of one run without a result ``deadline_ms`` after the window's end.
 
-    The clock is the largest time of any record in either log.  Alerts carry the
-    window's totals so far, late records included.
+    The clock is the largest time of any record in either log, so the session's
+    watermark policy must be ``max``.  Alerts carry the window's totals so far,
+    late records included.
     """
-    purchases = decode_purchases(purchase_log, distinct=False, keep=("timestamp",))
-    events = purchases.select("timestamp", "test_number", "product", floor_to("log_ms", WINDOW_MS).alias("window_start"), "number", F.lit(None).cast("long").alias("out_ms"))
-    results = decode_window_results(window_log, distinct=False)
-    found = results.select(F.timestamp_millis("out_ms").alias("timestamp"), "test_number", "product", "window_start", F.lit(None).cast("int").alias("number"), "out_ms")
-    events = events.unionByName(found)
-    clocked = events.withWatermark("timestamp", "0 seconds").drop("timestamp")
-    return clocked.groupBy("test_number", "product", "window_start").transformWithState(_Overdue(deadline_ms), ALERTS, "Append", "EventTime")
+    # A window closes once the clock is past its deadline.
+    delay = f"{deadline_ms + 1} milliseconds"
+    purchases = decode_purchases(purchase_log.withWatermark("timestamp", delay), distinct=False, keep=("timestamp",))
+    none = F.lit(None).cast("long")
+    expected = purchases.select("timestamp", "test_number", "product", "number", none.alias("window_start"), none.alias("out_ms"))
+    results = decode_window_results(window_log, distinct=False).withColumn("out", F.timestamp_millis("out_ms")).withWatermark("out", delay)
+    found = results.select(
+        F.timestamp_millis("window_start").alias("timestamp"), "test_number", "product", F.lit(None).cast("int").alias("number"), "window_start", "out_ms"
+    )
+    # Only a result of exactly this window counts, and one in time is enough.
+    window = F.window("timestamp", f"{WINDOW_MS} milliseconds")
+    totals = (
+        expected.unionByName(found)
+        .groupBy("test_number", "product", window.alias("window"))
+        .agg(
+            F.count("number").alias("total_count"),
+            F.sum("number").cast("long").alias("total_number"),
+            F.count_if(F.col("out_ms").isNull()).alias("n_purchases"),
+            F.min(F.when(F.pmod("window_start", F.lit(WINDOW_MS)) == 0, F.col("out_ms"))).alias("first_out_ms"),
+        )
+    )
+    end = F.unix_millis("window.end")
+    overdue = totals.where((F.col("n_purchases") > 0) & (F.col("first_out_ms").isNull() | (F.col("first_out_ms") > end + deadline_ms)))
+    return overdue.select("test_number", "product", F.unix_millis("window.start").alias("window_start"), end.alias("window_end"), "total_count", "total_number")

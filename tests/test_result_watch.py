@@ -55,6 +55,15 @@ def test_alerts_name_every_overdue_window(spark, odd, deadline):
     assert set(got) == want and len(got) == len(want) > 0
 
 
+@pytest.mark.parametrize("watch", [streams.overdue_results, streams.live_uncovered_purchases])
+def test_watching_keeps_no_more_state_stores_than_cores(spark, odd, watch, tmp_path, monkeypatch):
+    """However many shuffle partitions the session has: every store costs time and a report in each micro-batch."""
+    monkeypatch.setattr(streams, "new_work_dir", lambda *_: str(tmp_path))
+    watch(spark, odd)
+    stores = [len([d for d in run.glob("state/0/*") if d.name.isdigit()]) for run in (tmp_path / "checkpoint").iterdir()]
+    assert stores and 0 < max(stores) <= spark.sparkContext.defaultParallelism
+
+
 def test_backfill_covers_what_no_result_did(spark, odd, tmp_path):
     runs = inputs.runs_of_mode(spark, odd, BATCH_MODE).select("test_number")
     ranges = defaultdict(list)
