@@ -43,7 +43,9 @@ def running_max_before(
     blocks = _blocks_before(d, group_cols, value_col, F.max)
     if repeats:
         # Copies change no maximum; they are dropped on the partitioning that the window needs.
-        d = d.repartition(*group_cols, "_blk").dropDuplicates([*group_cols, "_blk", order_col])
+        # These narrow rows compress well: merged by their size on disk, partitions would outgrow a task's memory.
+        partitions = int(d.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        d = d.repartition(partitions, *group_cols, "_blk").dropDuplicates([*group_cols, "_blk", order_col])
     w = Window.partitionBy(*group_cols, "_blk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     d = d.withColumn("_inblk", F.max(value_col).over(w))
     return (

@@ -83,3 +83,8 @@ def test_decode_errors_filters_parsed_payloads(spark, small):
     plan = checks.decode_errors(spark, small)._jdf.queryExecution().optimizedPlan().toString()
     assert "from_json" in plan
     assert not any("from_json" in line for line in plan.splitlines() if re.match(r"[\s:+-]*Filter", line))
+
+
+def test_late_purchases_keep_their_partitions_apart(spark, small):
+    """Narrow rows compress so well that partitions merged by size would fill a task's memory."""
+    assert re.search(r"hashpartitioning\([^\n]*_blk[^\n]*REPARTITION_BY_NUM", _plan(JOBS["late_purchases"](spark, small)))
