@@ -88,3 +88,17 @@ def test_decode_errors_filters_parsed_payloads(spark, small):
 def test_late_purchases_keep_their_partitions_apart(spark, small):
     """Narrow rows compress so well that partitions merged by size would fill a task's memory."""
     assert re.search(r"hashpartitioning\([^\n]*_blk[^\n]*REPARTITION_BY_NUM", _plan(JOBS["late_purchases"](spark, small)))
+
+
+RECORD_JOBS = {
+    "rate_cap_violations": checks.rate_cap_violations,
+}
+
+
+@pytest.mark.parametrize("name", RECORD_JOBS)
+def test_copies_are_looked_for_in_small_partitions(spark, small, name):
+    """Comparing records as they are read, or in merged partitions, would fill a task's memory."""
+    plan = _plan(RECORD_JOBS[name](spark, small))
+    assert re.search(r"hashpartitioning\(test_number[^\n]*partition#[^\n]*offset#[^\n]*REPARTITION_BY_NUM", plan)
+    read = plan[plan.rindex("REPARTITION_BY_NUM") :]
+    assert "Aggregate" not in read and "Sort" not in read
