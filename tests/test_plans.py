@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from streamtally.plans import audit, checks, totals
+from streamtally.plans import audit, checks, logs, totals
 
 JOBS = {
     "window_totals": totals.window_totals,
@@ -93,6 +93,7 @@ def test_late_purchases_keep_their_partitions_apart(spark, small):
 RECORD_JOBS = {
     "rate_cap_violations": checks.rate_cap_violations,
     "input_rate": totals.input_rate,
+    "keyed_records": logs.keyed_records,
 }
 
 
