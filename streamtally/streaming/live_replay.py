@@ -19,18 +19,20 @@ def with_due_times(records: DataFrame, speed: float) -> DataFrame:
     """Add ``due_ms``, how long after the replay's start a record may appear.
 
     Its turn is the largest log time so far in its partition, so records keep
-    the order of their offsets.  All runs start together.
+    the order of their offsets.  All runs start together.  Copies of a record are dropped.
     """
     timed = records.withColumn("recorded_ms", epoch_ms("timestamp"))
-    timed = running_max_before(timed, ["test_number", "partition"], "offset", "recorded_ms")
+    # A partition's first record has its smallest turn, so whole records are shuffled once only.
+    starts = timed.groupBy("test_number", "partition").agg(F.min_by("recorded_ms", "offset").alias("turn"))
+    first = starts.groupBy("test_number").agg(F.min("turn").alias("first_turn"))
+    timed = running_max_before(timed, ["test_number", "partition"], "offset", "recorded_ms", repeats=True)
     timed = timed.withColumn("turn", F.greatest("recorded_ms", "prior_max")).drop("prior_max")
-    first = timed.groupBy("test_number").agg(F.min("turn").alias("first_turn"))
     due = F.ceil((F.col("turn") - F.col("first_turn")) / F.lit(float(speed))).cast("long")
     return timed.join(first, "test_number").withColumn("due_ms", due).drop("turn")
 
 
 def publish_again(records: DataFrame, log: str, work: str, speed: float = 10) -> None:
-    """Let a growing log per run, ``<log>/run=<test_number>``, receive the distinct ``records`` when they are due.
+    """Let a growing log per run, ``<log>/run=<test_number>``, receive the ``records`` once each when they are due.
 
     Keys, values, partitions and offsets stay as recorded.  A run's log times
     all move by the same multiple of ten seconds, so its windows and batches hold the same

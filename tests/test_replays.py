@@ -96,6 +96,15 @@ def test_due_times_follow_the_largest_log_time_so_far(spark):
     assert {(r["partition"], r["offset"]): r["due_ms"] for r in due} == {(0, 0): 50, (0, 1): 50, (0, 2): 250, (0, 3): 250, (0, 4): 900, (1, 0): 0}
 
 
+def test_a_replay_drops_copies_and_shuffles_whole_records_once(spark):
+    rows = [(1, 0, i, "A", "v", ORIGIN + 100 * i) for i in range(5)]
+    log_df(spark, rows * 2).write.parquet(log := new_work_dir(spark, "copies"))
+    due = live_replay.with_due_times(spark.read.parquet(log), 10)
+    plan = spark._jvm.PythonSQLUtils.explainString(due._jdf.queryExecution(), "formatted")
+    assert sum("value#" in x.split("\n")[0] for x in plan.split(") Exchange\nInput ")[1:]) == 1
+    assert sorted((r["offset"], r["due_ms"]) for r in due.collect()) == [(i, 10 * i) for i in range(5)]
+
+
 def test_one_late_job_keeps_a_watermark_per_run_across_restarts(spark):
     work = new_work_dir(spark, "late-job")
     arrivals = [[(1, 0, 0, "A", "{}", ORIGIN + 9000), (2, 0, 0, "A", "{}", ORIGIN + 6000)], [(run, 0, 1, "A", "{}", ORIGIN + 100) for run in (1, 2)]]
