@@ -75,3 +75,11 @@ def test_vectors_link_as_by_comparing_all_pairs(spark, monkeypatch):
     assert all(found[i] <= degree[i] for i in found) and sum(found.values()) >= 0.99 * sum(degree)
     assert {r["vec_id"]: r["component_id"] for r in rows} == want
     assert vector_links.link_vectors(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_texts_are_compared_by_one_python_function_per_task(spark, capsys):
+    docs = spark.createDataFrame([(1, "one text of a few words"), (2, "one text of a few words"), (3, "another text")], "doc_id long, text string")
+    linked = shingle_links._verified(docs, spark.createDataFrame([(2, 1), (3, 1)], "a long, b long"), 80)
+    linked.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    assert [tuple(r) for r in linked.collect()] == [(2, 1)]
